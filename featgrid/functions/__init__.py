@@ -9,6 +9,7 @@ from featgrid.functions.scalars import (
     parse_decimal,
     positive_indicator,
     text_day_number,
+    text_week_number,
     to_numeric,
     week_number,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "parse_decimal",
     "positive_indicator",
     "text_day_number",
+    "text_week_number",
     "to_numeric",
     "week_number",
 ]

@@ -50,6 +50,11 @@ def week_number(day: Column | str) -> Column:
     return F.floor(day_number(day) / F.lit(7)).cast("int")
 
 
+def text_week_number(text: Column | str) -> Column:
+    """Week number of date text, NULL when the text is not a valid day."""
+    return week_number(parse_day(text))
+
+
 def parse_decimal(text: Column | str) -> Column:
     """Trimmed decimal text as a DOUBLE; NULL for anything that is not a number."""
     t = F.trim(_col(text))
