@@ -26,7 +26,7 @@ from featgrid.operators.filters import Filter
 
 # Refuse declarations wider than this unless the caller raises the limit.
 DEFAULT_MAX_FEATURES = 100_000
-MAX_FEATURES_CONF = "featgrid.maxFeatures"
+MAX_FEATURES_CONF = "spark.featgrid.maxFeatures"
 
 Combination = tuple[Filter, ...]
 

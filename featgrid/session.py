@@ -20,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -58,9 +59,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Where jobs called without an explicit output path write their tables.
 
-    ``featgrid.output.dir`` if set, else a folder beside the checkpoints.
+    ``spark.featgrid.output.dir`` if set, else a folder beside the checkpoints.
     """
-    root = spark.conf.get("featgrid.output.dir", None)
+    root = spark.conf.get("spark.featgrid.output.dir", None)
     if root:
         return root
     return os.path.join(checkpoint_root(spark), "featgrid-output")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -35,14 +36,28 @@ def _close(a, b, rel: float) -> bool:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if hasattr(v, "item"):
-        v = v.item()
+    if isinstance(v, (pd.Timestamp, datetime.datetime, datetime.date)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.isoformat()
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        v = v.tolist()
     if isinstance(v, (list, tuple)):
-        return tuple(v)
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _rounded(v):
+    v = _norm(v)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)):
+        return float(f"{float(v):.10g}")
     return v
 
 
@@ -77,7 +92,7 @@ def multiset_match(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame) -> list[str]
         return [f"columns differ: {list(spark_pdf.columns)} vs {list(duck_pdf.columns)}"]
 
     def rows(pdf):
-        return sorted((tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False)), key=repr)
+        return sorted((tuple(_rounded(v) for v in r) for r in pdf.itertuples(index=False)), key=repr)
 
     a, b = rows(spark_pdf), rows(duck_pdf)
     if a == b:
