@@ -168,8 +168,9 @@ def extract(
             name = f.function.name
             if name in ("count", "exist"):
                 aggs[f"__n{k}"] = F.count_if(F.col(f"__r{k}"))
-            if name in ("sum", "avg"):
+            if name == "avg" or (name == "sum" and not fill):
                 aggs[f"__nn{k}"] = F.count(F.col(f"__v{k}"))
+            if name in ("sum", "avg"):
                 if src.is_text:
                     aggs[f"__sc{k}"] = F.sum(F.col(f"__c{k}"))
                     aggs[f"__se{k}"] = F.sum(F.col(f"__e{k}"))
@@ -244,13 +245,18 @@ def extract(
                 expr = total("n") > 0
                 out_type = T.BooleanType() if exist_as == "boolean" else T.IntegerType()
             elif name in ("sum", "avg"):
-                nn = total("nn")
                 if src.is_text:
                     s = combine_cents(total("sc"), total("se"))
                 else:
                     s = total("sc").cast("double")
-                s = F.when(nn > 0, s)
-                expr = s if name == "sum" else s / nn
+                if name == "avg":
+                    nn = total("nn")
+                    expr = F.when(nn > 0, s / nn)
+                elif fill:
+                    # Zero-filled sums: a sum over no values and a zero sum both print 0.
+                    expr = s
+                else:
+                    expr = F.when(total("nn") > 0, s)
                 out_type = T.DoubleType()
             elif name == "min":
                 expr, out_type = total("mn", F.min), src.value_type()

@@ -98,3 +98,18 @@ def join_history(purchases: DataFrame, history: DataFrame, history_columns: list
 def attach_labels(matrix: DataFrame, labels: DataFrame, id_col: str = "id") -> DataFrame:
     """Append the label columns of ``labels`` to each matrix row with the same id (inner)."""
     return matrix.join(labels, id_col, "inner")
+
+
+def spread_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over more tasks when the input is split into too few.
+
+    A table stored as a few large row groups scans in a few tasks, and all
+    per-row work after the scan (parsing, flags, partial aggregation) would
+    run in them. Inputs that already have at least ``min_partitions``
+    partitions (default: twice the cluster's parallelism) pass unchanged, so
+    large tables never pay for the extra exchange.
+    """
+    target = min_partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

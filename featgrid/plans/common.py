@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featgrid.operators.joins import join_history
+from featgrid.operators.joins import join_history, spread_narrow
 from featgrid.sources import tables
 
 # History columns the feature jobs use beside the join key.
@@ -18,6 +18,6 @@ def offered_purchases(spark: SparkSession, base_dir: str, history_columns: list[
     to the offer history on ``id = shopperid``. Repeated purchase rows each
     count; shoppers absent from either table contribute nothing.
     """
-    purchases = tables.purchases(spark, base_dir)
+    purchases = spread_narrow(tables.purchases(spark, base_dir))
     history = tables.offer_history(spark, base_dir)
     return join_history(purchases, history, history_columns or HISTORY_COLUMNS)

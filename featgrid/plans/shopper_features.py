@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from featgrid.functions.scalars import parse_decimal, text_day_number, text_week_number
 from featgrid.operators.extractor import extract
+from featgrid.operators.joins import spread_narrow
 from featgrid.operators.filters import between_anchor, col_bound, equal, lookback, range_filter, sql
 from featgrid.operators.spec import FeatureSpec
 from featgrid.plans import sqltext
@@ -464,7 +465,7 @@ def company_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
         .with_group("ounces", [equal("productmeasure", "OZ")])
         .with_feature("purchaseamount", functions=["count", "sum"])
     )
-    return extract(tables.purchases(spark, base_dir), spec, "company")
+    return extract(spread_narrow(tables.purchases(spark, base_dir)), spec, "company")
 
 
 _TYPED_PURCHASES = r"""WITH typed AS (
