@@ -67,17 +67,18 @@ def _and(cols: list[Column]) -> Column:
 class _Plan:
     """Names every intermediate column and collects the expressions of each stage."""
 
-    def __init__(self, df: DataFrame, spec: FeatureSpec, id_col: str):
+    def __init__(self, df: DataFrame, spec: FeatureSpec, ids: list[str]):
         self.df = df
         self.spec = spec
-        self.id_col = id_col
+        self.ids = ids
         self.features = spec.features()
         schema = {f.name: f.dataType for f in df.schema.fields}
         missing = sorted(s for s in spec.source_columns() if s not in schema)
         if missing:
             raise ValueError(f"source columns not in the input: {missing}")
-        if id_col not in schema:
-            raise ValueError(f"id column {id_col!r} not in the input")
+        absent = [c for c in ids if c not in schema]
+        if absent:
+            raise ValueError(f"id columns not in the input: {absent}")
         self.sources: dict[str, _Source] = {}
         for f in self.features:
             if f.source not in self.sources:
@@ -108,14 +109,15 @@ class _Plan:
 def extract(
     df: DataFrame,
     spec: FeatureSpec,
-    id_col: str = "id",
+    id_col: str | list[str] = "id",
     fill: bool = True,
     exist_as: str = "int",
     max_features: int | None = None,
 ) -> DataFrame:
     """Evaluate every declared feature for every distinct value of ``id_col``.
 
-    Returns ``id_col`` followed by ``feature_00000``, ``feature_00001``, ...
+    ``id_col`` is one column or a list of them (an entity per distinct tuple).
+    Returns the id columns followed by ``feature_00000``, ``feature_00001``, ...
     in declaration order. With ``fill`` (the default) a feature over no rows is
     0; without it, it is NULL. ``exist_as`` is ``"int"`` (0/1) or
     ``"boolean"``. A NULL id is an ordinary entity. The declaration is checked
@@ -125,8 +127,9 @@ def extract(
     spec.check_width(limit)
     if not spec.declarations:
         raise ValueError("the spec declares no features")
-    plan = _Plan(df, spec, id_col)
-    key = F.col(id_col)
+    ids = [id_col] if isinstance(id_col, str) else list(id_col)
+    plan = _Plan(df, spec, ids)
+    keys = [F.col(c) for c in ids]
 
     # Stage 1: one projection with the flags and typed measures.
     measures: dict[str, Column] = {}
@@ -149,7 +152,7 @@ def extract(
             measures[f"__w{k}"] = raw
     flag_cols = [name for name, _ in plan.flags.values()]
     base = df.select(
-        key,
+        *keys,
         *[expr.alias(name) for name, expr in plan.flags.values()],
         *[expr.alias(name) for name, expr in measures.items()],
     )
@@ -180,7 +183,7 @@ def extract(
                 aggs[f"__mn{k}"] = F.min(F.col(f"__v{k}"))
             if name == "max":
                 aggs[f"__mx{k}"] = F.max(F.col(f"__v{k}"))
-        parts.append(base.groupBy(key, *[F.col(c) for c in flag_cols]).agg(*[e.alias(n) for n, e in aggs.items()]))
+        parts.append(base.groupBy(*keys, *[F.col(c) for c in flag_cols]).agg(*[e.alias(n) for n, e in aggs.items()]))
 
     # Stage 3: distinct values per entity, with the combinations they pass.
     distinct_groups: dict[tuple[int, str], list[Feature]] = {}
@@ -201,13 +204,13 @@ def extract(
             extra[f"__de{tag}"] = F.max(F.col(f"__e{k}"))
         parts.append(
             base.where(value.isNotNull())
-            .groupBy(key, value.alias(f"__dv{tag}"))
+            .groupBy(*keys, value.alias(f"__dv{tag}"))
             .agg(*[e.alias(n) for n, e in {**seen, **extra}.items()])
         )
 
     # Stage 4: rows for functions that must see every value.
     if other:
-        cols = [key, *[F.col(c) for c in flag_cols]]
+        cols = [*keys, *[F.col(c) for c in flag_cols]]
         for src in plan.sources.values():
             k = src.index
             if any(f.source == src.name for f in other):
@@ -298,8 +301,8 @@ def extract(
             expr = F.coalesce(expr, F.lit(0))
         outputs.append(expr.alias(f.name))
 
-    aggregated = staged.groupBy(key).agg(*[e.alias(n) for n, e in totals.items()])
-    return aggregated.select(key, *outputs)
+    aggregated = staged.groupBy(*keys).agg(*[e.alias(n) for n, e in totals.items()])
+    return aggregated.select(*keys, *outputs)
 
 
 def to_long(wide: DataFrame, keys: list[str], features: list[str] | None = None, value_type: str = "double") -> DataFrame:

@@ -75,6 +75,11 @@ def equal(column: str, value: Any) -> Filter:
     return Filter(f"{column} = {_fmt(value)}", F.col(column) == F.lit(value))
 
 
+def same(column: str, other: str) -> Filter:
+    """``column = other``, both read from the same row (such as a purchase and its offer)."""
+    return Filter(f"{column} = {other}", F.col(column) == F.col(other))
+
+
 def sql(text: str) -> Filter:
     """Any SQL boolean expression over the row, such as ``purchasequantity < 0``."""
     return Filter(text, F.expr(text))
