@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featgrid.operators.extractor import extract, to_long
-from featgrid.operators.filters import equal, lookback
+from featgrid.operators.filters import equal, lookback, same
+from featgrid.operators.joins import broadcast_if_small, join_history, spread_narrow
 from featgrid.operators.spec import FeatureSpec, limit_from
 from featgrid.plans.common import offered_purchases
 from featgrid.session import job_dir
@@ -266,3 +267,67 @@ FULL_GRID_FEATURES_SQL = sqltext.long_select(
         )
     ]
 )
+
+
+def per_offer_spec(lookbacks=LOOKBACK_DAYS) -> FeatureSpec:
+    """The 128 features with category, company and brand compared to the row's own offer."""
+    return (
+        FeatureSpec()
+        .with_group("category", [same("category", "offer_category")])
+        .with_group("date", [lookback("date", "offerdate", n) for n in lookbacks])
+        .with_group("company", [same("company", "offer_company")])
+        .with_group("brand", [same("brand", "offer_brand")])
+        .with_feature("purchaseamount", functions=["count", "exist"])
+        .with_feature("purchaseamount", functions=["sum"])
+        .with_feature("purchasequantity", functions=["sum"])
+    )
+
+
+def per_offer_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every offer, the 128 features of its shoppers, filters taken from that offer.
+
+    All offers are evaluated in one pass: each purchase row carries its
+    shopper's offer attributes (the catalogue is broadcast after a bounded
+    size check), and the entity is the pair (offer, id).
+    """
+    catalogue = broadcast_if_small(
+        tables.offers(spark, base_dir).select(
+            "offer",
+            F.col("category").alias("offer_category"),
+            F.col("company").alias("offer_company"),
+            F.col("brand").alias("offer_brand"),
+        )
+    )
+    history = tables.offer_history(spark, base_dir).join(catalogue, "offer", "inner")
+    purchases = spread_narrow(tables.purchases(spark, base_dir))
+    joined = join_history(purchases, history, ["offer", "offerdate", "offer_category", "offer_company", "offer_brand"])
+    wide = extract(joined, per_offer_spec(), ["offer", "id"])
+    return to_long(wide, ["offer", "id"])
+
+
+_PER_OFFER_CONDS = sqltext.grid(
+    [
+        ["category = offer_category"],
+        [f"day > offer_day - {n}" for n in LOOKBACK_DAYS],
+        ["company = offer_company"],
+        ["brand = offer_brand"],
+    ]
+)
+
+# Per (offer, shopper): the 128 features with the offer's own category, company and brand.
+PER_OFFER_FEATURE_MATRIX_SQL = (
+    sqltext.JOINED_PER_OFFER_CTE
+    + ", wide AS (\n"
+    + sqltext.wide_select(
+        [
+            f"CAST({e} AS DOUBLE)"
+            for e in [x for c in _PER_OFFER_CONDS for x in (sqltext.count_(c), sqltext.exist_(c))]
+            + [sqltext.sum_(c) for c in _PER_OFFER_CONDS]
+            + [sqltext.sum_(c, "purchasequantity") for c in _PER_OFFER_CONDS]
+        ],
+        id_col="offer, id",
+    )
+    + "\n)\nSELECT offer, id, feature, value FROM wide UNPIVOT (value FOR feature IN ("
+    + ", ".join(f"feature_{i:05d}" for i in range(128))
+    + "))"
+)

@@ -18,6 +18,7 @@ from featgrid.functions.scalars import parse_decimal, text_day_number, text_week
 from featgrid.operators.extractor import extract
 from featgrid.operators.joins import spread_narrow
 from featgrid.operators.filters import between_anchor, col_bound, equal, lookback, range_filter, sql
+from featgrid.operators.declaration import spec_from_declaration
 from featgrid.operators.spec import FeatureSpec
 from featgrid.plans import sqltext
 from featgrid.plans.common import offered_purchases
@@ -479,3 +480,46 @@ COMPANY_FEATURE_MATRIX_SQL = _TYPED_PURCHASES + sqltext.wide_select(
     id_col="company",
     source="typed",
 )
+
+
+# --- a declaration given as data ---------------------------------------------
+
+# Categories by offered and alternative category, crossed with a 60-day
+# look-back; returns; and pack sizes switched on and off.
+DECLARED_FEATURES = {
+    "groups": [
+        {"name": "category", "filters": [{"equal": ["category", OFFER_CATEGORY]}, {"equal": ["category", OTHER_CATEGORY]}]},
+        {"name": "recent", "filters": [{"lookback": ["date", "offerdate", 60]}]},
+        {"name": "returns", "filters": [{"sql": "purchasequantity < 0"}]},
+    ],
+    "features": [
+        {"column": "purchaseamount", "groups": ["category", "recent"], "functions": ["count", "sum", "max", "median"]},
+        {"column": "brand", "groups": ["returns"], "functions": ["countDistinct"]},
+        {
+            "column": "purchaseamount",
+            "powerset": [{"range": {"column": "productsize", "low": 15.99}}, {"equal": ["productmeasure", "OZ"]}],
+            "functions": ["exist", ["avg", "purchaseamount"]],
+        },
+    ],
+}
+
+
+def declared_feature_extract(spark: SparkSession, base_dir: str, declaration: dict | str | None = None, id_col: str = "id") -> DataFrame:
+    """Evaluate any declaration given as data over the offered purchases (default: ``DECLARED_FEATURES``)."""
+    spec = spec_from_declaration(declaration or DECLARED_FEATURES)
+    return extract(offered_purchases(spark, base_dir), spec, id_col)
+
+
+DECLARED_FEATURE_EXTRACT_SQL = _sql(
+    [
+        e
+        for c in sqltext.grid([[f"category = {OFFER_CATEGORY}", f"category = {OTHER_CATEGORY}"], _lookback_conds((60,))])
+        for e in (C(c), AMT(c), sqltext.agg_("MAX", c), sqltext.agg_("MEDIAN", c, "CAST(amount AS DOUBLE)"))
+    ]
+    + [f"COUNT(DISTINCT brand) FILTER (WHERE {c})" for c in sqltext.grid([["purchasequantity < 0"]])]
+    + [
+        e
+        for c in sqltext.powerset(["productsize > 15.99", "productmeasure = 'OZ'"])
+        for e in (sqltext.exist_(c), sqltext.agg_("AVG", c))
+    ]
+)

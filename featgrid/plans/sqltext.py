@@ -25,6 +25,19 @@ JOINED_CTE = r"""joined AS (
 )"""
 
 
+# The same, with the attributes of the shopper's offer from the catalogue.
+JOINED_PER_OFFER_CTE = r"""WITH joined AS (
+  SELECT p.id, p.category, p.company, p.brand, p.purchaseamount, p.purchasequantity,
+         h.offer, o.category AS offer_category, o.company AS offer_company, o.brand AS offer_brand,
+         CASE WHEN regexp_full_match(trim(p.date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(trim(p.date) AS DATE) END AS day,
+         TRY_CAST(h.offerdate AS DATE) AS offer_day,
+         CASE WHEN regexp_full_match(trim(p.purchaseamount), '-?[0-9]+(\.[0-9]+)?')
+              THEN CAST(trim(p.purchaseamount) AS DECIMAL(38, 18)) END AS amount
+  FROM purchases p JOIN offer_history h ON p.id = h.shopperid JOIN offers o ON h.offer = o.offer
+)"""
+
+
 def grid(groups: list[list[str]]) -> list[str]:
     """Conditions of every combination: at most one member per group, first group slowest."""
     out = []

@@ -36,7 +36,7 @@ def feature_lines_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 _SPLIT = "string_split(line, ',')"
 FEATURE_LINES_PARSE_SQL = f"""SELECT CAST(trim({_SPLIT}[1]) AS BIGINT) AS id,
-       list_transform({_SPLIT}[2:len({_SPLIT}) - 1], x -> CAST(trim(x) AS DOUBLE)) AS features,
+       list_transform({_SPLIT}[2:len({_SPLIT}) - 1], lambda x: CAST(trim(x) AS DOUBLE)) AS features,
        CAST(trim({_SPLIT}[len({_SPLIT})]) AS DOUBLE) AS label
 FROM feature_lines WHERE trim(line) <> ''"""
 
