@@ -113,6 +113,7 @@ def extract(
     fill: bool = True,
     exist_as: str = "int",
     max_features: int | None = None,
+    two_stage: bool = True,
 ) -> DataFrame:
     """Evaluate every declared feature for every distinct value of ``id_col``.
 
@@ -122,6 +123,10 @@ def extract(
     0; without it, it is NULL. ``exist_as`` is ``"int"`` (0/1) or
     ``"boolean"``. A NULL id is an ordinary entity. The declaration is checked
     against the feature limit before anything is scanned.
+
+    ``two_stage=False`` skips the partial aggregation by flag pattern and
+    aggregates rows by id directly. Streaming queries need it, because they
+    allow one aggregation only; it supports decomposable functions only.
     """
     limit = max_features if max_features is not None else limit_from(df.sparkSession)
     spec.check_width(limit)
@@ -164,26 +169,34 @@ def extract(
 
     # Stage 2: partial aggregates by (id, flag pattern).
     if decomposable:
-        aggs: dict[str, Column] = {}
+        # Each partial: its aggregate by flag pattern, and one row's own share of it.
+        aggs: dict[str, tuple[Column, Column]] = {}
         for f in decomposable:
             src = plan.sources[f.source]
             k = src.index
             name = f.function.name
+            v = F.col(f"__v{k}")
             if name in ("count", "exist"):
-                aggs[f"__n{k}"] = F.count_if(F.col(f"__r{k}"))
+                r = F.col(f"__r{k}")
+                aggs[f"__n{k}"] = (F.count_if(r), r.cast("long"))
             if name == "avg" or (name == "sum" and not fill):
-                aggs[f"__nn{k}"] = F.count(F.col(f"__v{k}"))
+                aggs[f"__nn{k}"] = (F.count(v), v.isNotNull().cast("long"))
             if name in ("sum", "avg"):
                 if src.is_text:
-                    aggs[f"__sc{k}"] = F.sum(F.col(f"__c{k}"))
-                    aggs[f"__se{k}"] = F.sum(F.col(f"__e{k}"))
+                    c, e = F.col(f"__c{k}"), F.col(f"__e{k}")
+                    aggs[f"__sc{k}"] = (F.sum(c), c)
+                    aggs[f"__se{k}"] = (F.sum(e), e)
                 else:
-                    aggs[f"__sc{k}"] = F.sum(F.col(f"__v{k}"))
+                    aggs[f"__sc{k}"] = (F.sum(v), v)
             if name == "min":
-                aggs[f"__mn{k}"] = F.min(F.col(f"__v{k}"))
+                aggs[f"__mn{k}"] = (F.min(v), v)
             if name == "max":
-                aggs[f"__mx{k}"] = F.max(F.col(f"__v{k}"))
-        parts.append(base.groupBy(*keys, *[F.col(c) for c in flag_cols]).agg(*[e.alias(n) for n, e in aggs.items()]))
+                aggs[f"__mx{k}"] = (F.max(v), v)
+        flags = [F.col(c) for c in flag_cols]
+        if two_stage:
+            parts.append(base.groupBy(*keys, *flags).agg(*[agg.alias(n) for n, (agg, _) in aggs.items()]))
+        else:
+            parts.append(base.select(*keys, *flags, *[row.alias(n) for n, (_, row) in aggs.items()]))
 
     # Stage 3: distinct values per entity, with the combinations they pass.
     distinct_groups: dict[tuple[int, str], list[Feature]] = {}
@@ -219,6 +232,8 @@ def extract(
                     cols.append(F.col(f"__w{k}").alias(f"__hw{k}"))
         parts.append(base.select(*cols))
 
+    if not two_stage and (distinct or other):
+        raise ValueError("single-stage extraction supports count, exist, sum, avg, min and max only")
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p, allowMissingColumns=True)

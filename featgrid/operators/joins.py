@@ -66,6 +66,9 @@ def skew_safe_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str
     cond = facts[fact_key] == dim[dim_key]
     if is_small(dim):
         return facts.join(F.broadcast(dim), cond, how)
+    if facts.isStreaming:
+        # A stream cannot be sampled ahead; each micro-batch joins on its own.
+        return facts.join(dim, cond, how)
     hot = hot_keys(facts, fact_key)
     if not hot:
         return facts.join(dim, cond, how)
