@@ -55,6 +55,12 @@ def text_week_number(text: Column | str) -> Column:
     return week_number(parse_day(text))
 
 
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    seconds = F.unix_seconds(_col(ts))
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / F.lit(86400)).cast("int"))
+
+
 def parse_decimal(text: Column | str) -> Column:
     """Trimmed decimal text as a DOUBLE; NULL for anything that is not a number."""
     t = F.trim(_col(text))

@@ -114,6 +114,8 @@ def extract(
     exist_as: str = "int",
     max_features: int | None = None,
     two_stage: bool = True,
+    _partials: DataFrame | None = None,
+    _want_partials: bool = False,
 ) -> DataFrame:
     """Evaluate every declared feature for every distinct value of ``id_col``.
 
@@ -137,6 +139,7 @@ def extract(
     keys = [F.col(c) for c in ids]
 
     # Stage 1: one projection with the flags and typed measures.
+    source = df
     measures: dict[str, Column] = {}
     for src in plan.sources.values():
         k, kinds = src.index, plan.kinds(src)
@@ -156,7 +159,7 @@ def extract(
         ):
             measures[f"__w{k}"] = raw
     flag_cols = [name for name, _ in plan.flags.values()]
-    base = df.select(
+    base = source.select(
         *keys,
         *[expr.alias(name) for name, expr in plan.flags.values()],
         *[expr.alias(name) for name, expr in measures.items()],
@@ -232,9 +235,11 @@ def extract(
                     cols.append(F.col(f"__w{k}").alias(f"__hw{k}"))
         parts.append(base.select(*cols))
 
-    if not two_stage and (distinct or other):
-        raise ValueError("single-stage extraction supports count, exist, sum, avg, min and max only")
-    merged = parts[0]
+    if (not two_stage or _partials is not None or _want_partials) and (distinct or other):
+        raise ValueError("single-stage and partial extraction support count, exist, sum, avg, min and max only")
+    if _want_partials:
+        return parts[0]
+    merged = parts[0] if _partials is None else _partials
     for p in parts[1:]:
         merged = merged.unionByName(p, allowMissingColumns=True)
 
@@ -325,3 +330,18 @@ def to_long(wide: DataFrame, keys: list[str], features: list[str] | None = None,
     features = features or [c for c in wide.columns if c not in keys]
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS {value_type})" for c in features)
     return wide.select(*[F.col(k) for k in keys], F.expr(f"stack({len(features)}, {pairs}) AS (feature, value)"))
+
+
+def partial_aggregates(df: DataFrame, spec: FeatureSpec, id_col: str | list[str] = "id", fill: bool = True) -> DataFrame:
+    """The first stage alone: partial aggregates per (id, filter pattern).
+
+    Partials of disjoint sets of rows can be stored and combined later:
+    :func:`features_from_partials` over their union equals :func:`extract`
+    over all the rows. Decomposable functions only.
+    """
+    return extract(df, spec, id_col, fill=fill, _want_partials=True)
+
+
+def features_from_partials(partials: DataFrame, like: DataFrame, spec: FeatureSpec, id_col: str | list[str] = "id", fill: bool = True, exist_as: str = "int") -> DataFrame:
+    """Finish extraction from stored partials; ``like`` is any input with the source schema."""
+    return extract(like, spec, id_col, fill=fill, exist_as=exist_as, _partials=partials)
