@@ -57,19 +57,27 @@ def hot_keys(facts: DataFrame, key: str, fraction: float = HOT_SAMPLE_FRACTION,
     return [r[0] for r in rows if r[0] is not None]
 
 
-def skew_safe_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner") -> DataFrame:
+def skew_safe_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    how: str = "inner",
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    hot_share: float = HOT_KEY_SHARE,
+) -> DataFrame:
     """Equi-join a large, possibly skewed fact table to a dimension.
 
     ``how`` is ``inner`` or ``left``; the dimension key should be unique or
     nearly so, as in a star schema.
     """
     cond = facts[fact_key] == dim[dim_key]
-    if is_small(dim):
+    if is_small(dim, broadcast_max_rows):
         return facts.join(F.broadcast(dim), cond, how)
     if facts.isStreaming:
         # A stream cannot be sampled ahead; each micro-batch joins on its own.
         return facts.join(dim, cond, how)
-    hot = hot_keys(facts, fact_key)
+    hot = hot_keys(facts, fact_key, share=hot_share)
     if not hot:
         return facts.join(dim, cond, how)
     hot_lit = [F.lit(v) for v in hot]

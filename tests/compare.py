@@ -12,10 +12,6 @@ import pandas as pd
 TABLES = ("purchases", "offer_history", "offers", "feature_lines")
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 def duck_connection(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
