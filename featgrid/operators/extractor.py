@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featgrid.functions.scalars import cents_and_fine, combine_cents, to_numeric
+from featgrid.functions.scalars import cents_and_fine, to_numeric
 from featgrid.operators.spec import Feature, FeatureSpec, limit_from
 
 
@@ -85,6 +85,7 @@ class _Plan:
                 self.sources[f.source] = _Source(len(self.sources), f.source, schema[f.source])
         self.flags: dict[str, tuple[str, Column]] = {}
         self.combos: dict[tuple[str, ...], str] = {}
+        self._combo_keys: dict[int, tuple[str, ...]] = {}
         for f in self.features:
             for flt in f.filters:
                 if flt.key not in self.flags:
@@ -94,7 +95,11 @@ class _Plan:
                 self.combos[ck] = f"__p{len(self.combos)}"
 
     def combo_key(self, f: Feature) -> tuple[str, ...]:
-        return tuple(sorted({flt.key for flt in f.filters}))
+        key = self._combo_keys.get(id(f.filters))
+        if key is None:
+            key = tuple(sorted({flt.key for flt in f.filters}))
+            self._combo_keys[id(f.filters)] = key
+        return key
 
     def pass_col(self, f: Feature) -> str:
         return self.combos[self.combo_key(f)]
@@ -102,6 +107,9 @@ class _Plan:
     def pass_expr(self, key: tuple[str, ...]) -> Column:
         return _and([F.col(self.flags[k][0]) for k in key])
 
+    def pass_sql(self, key: tuple[str, ...]) -> str:
+        return " AND ".join(self.flags[k][0] for k in key) if key else "true"
+
     def kinds(self, src: _Source) -> set[str]:
         return {f.function.name for f in self.features if f.source == src.name}
 
@@ -244,85 +252,94 @@ def extract(
         merged = merged.unionByName(p, allowMissingColumns=True)
 
     # Stage 5: one conditional aggregate per (combination, partial), then features.
+    # The wide expression lists are passed as SQL text: one parse on the JVM
+    # side per expression instead of a round trip per Column node.
     used_combos = {plan.pass_col(f): plan.combo_key(f) for f in decomposable + other}
-    staged = merged.select("*", *[plan.pass_expr(ck).alias(p) for p, ck in used_combos.items()])
-    totals: dict[str, Column] = {}
-    outputs: list[Column] = []
+    staged = merged.selectExpr("*", *[f"{plan.pass_sql(ck)} AS {p}" for p, ck in used_combos.items()])
+    totals: dict[str, str] = {}
+    built: dict[str, Column] = {}
+    outputs: list[str] = []
     for f in plan.features:
         src = plan.sources[f.source]
         k = src.index
         name = f.function.name
-        out_type: T.DataType
+        out_type: str | None
         if f.function.kind == "decomposable":
-            p = F.col(plan.pass_col(f))
-            suffix = f"{k}_{plan.pass_col(f)}"
+            p = plan.pass_col(f)
+            suffix = f"{k}_{p}"
 
-            def total(part: str, fn=F.sum) -> Column:
+            def total(part: str, fn: str = "sum") -> str:
                 alias = f"__t{part}{suffix}"
-                totals.setdefault(alias, fn(F.when(p, F.col(f"__{part}{k}"))))
-                return F.col(alias)
+                totals.setdefault(alias, f"{fn}(CASE WHEN {p} THEN __{part}{k} END)")
+                return alias
 
             if name == "count":
-                expr, out_type = total("n"), T.LongType()
+                expr, out_type = total("n"), "BIGINT"
             elif name == "exist":
-                expr = total("n") > 0
-                out_type = T.BooleanType() if exist_as == "boolean" else T.IntegerType()
+                expr = f"({total('n')} > 0)"
+                out_type = "BOOLEAN" if exist_as == "boolean" else "INT"
             elif name in ("sum", "avg"):
                 if src.is_text:
-                    s = combine_cents(total("sc"), total("se"))
+                    s = _combine_sql(total("sc"), total("se"))
                 else:
-                    s = total("sc").cast("double")
+                    s = f"CAST({total('sc')} AS DOUBLE)"
                 if name == "avg":
                     nn = total("nn")
-                    expr = F.when(nn > 0, s / nn)
+                    expr = f"CASE WHEN {nn} > 0 THEN {s} / {nn} END"
                 elif fill:
                     # Zero-filled sums: a sum over no values and a zero sum both print 0.
                     expr = s
                 else:
-                    expr = F.when(total("nn") > 0, s)
-                out_type = T.DoubleType()
+                    expr = f"CASE WHEN {total('nn')} > 0 THEN {s} END"
+                out_type = "DOUBLE"
             elif name == "min":
-                expr, out_type = total("mn", F.min), src.value_type()
+                expr, out_type = total("mn", "min"), src.value_type().simpleString()
             else:
-                expr, out_type = total("mx", F.max), src.value_type()
+                expr, out_type = total("mx", "max"), src.value_type().simpleString()
         elif f.function.kind == "distinct":
             mode = "num" if name == "sumDistinct" else "raw"
             tag = f"{k}{mode[0]}"
-            dp = F.col(f"__dp{tag}_{plan.pass_col(f)}")
+            dp = f"__dp{tag}_{plan.pass_col(f)}"
+            n_alias = f"__tdn{tag}_{plan.pass_col(f)}"
+            totals.setdefault(n_alias, f"count(CASE WHEN {dp} THEN 1 END)")
             if name == "countDistinct":
-                alias = f"__tdn{tag}_{plan.pass_col(f)}"
-                totals.setdefault(alias, F.count(F.when(dp, F.lit(1))))
-                expr, out_type = F.when(F.col(alias) > 0, F.col(alias)), T.LongType()
+                expr, out_type = f"CASE WHEN {n_alias} > 0 THEN {n_alias} END", "BIGINT"
             else:
-                n_alias = f"__tdn{tag}_{plan.pass_col(f)}"
-                totals.setdefault(n_alias, F.count(F.when(dp, F.lit(1))))
                 if src.is_text:
                     c_alias, e_alias = f"__tdc{tag}_{plan.pass_col(f)}", f"__tde{tag}_{plan.pass_col(f)}"
-                    totals.setdefault(c_alias, F.sum(F.when(dp, F.col(f"__dc{tag}"))))
-                    totals.setdefault(e_alias, F.sum(F.when(dp, F.col(f"__de{tag}"))))
-                    s = combine_cents(F.col(c_alias), F.col(e_alias))
+                    totals.setdefault(c_alias, f"sum(CASE WHEN {dp} THEN __dc{tag} END)")
+                    totals.setdefault(e_alias, f"sum(CASE WHEN {dp} THEN __de{tag} END)")
+                    s = _combine_sql(c_alias, e_alias)
                 else:
                     s_alias = f"__tds{tag}_{plan.pass_col(f)}"
-                    totals.setdefault(s_alias, F.sum(F.when(dp, F.col(f"__dv{tag}"))))
-                    s = F.col(s_alias).cast("double")
-                expr, out_type = F.when(F.col(n_alias) > 0, s), T.DoubleType()
+                    totals.setdefault(s_alias, f"sum(CASE WHEN {dp} THEN __dv{tag} END)")
+                    s = f"CAST({s_alias} AS DOUBLE)"
+                expr, out_type = f"CASE WHEN {n_alias} > 0 THEN {s} END", "DOUBLE"
         else:
             p = F.col(plan.pass_col(f))
             col = F.col(f"__hw{k}") if f.function.raw_input else F.col(f"__hv{k}")
-            alias = f"__to{len(totals)}"
-            totals[alias] = f.function.build(F.when(p, col))
-            expr, out_type = F.col(alias), None
+            alias = f"__to{len(built)}"
+            built[alias] = f.function.build(F.when(p, col))
+            expr, out_type = alias, None
         if out_type is not None:
-            expr = expr.cast(out_type)
-        if fill and out_type is not None:
-            zero = F.lit(False) if isinstance(out_type, T.BooleanType) else F.lit(0).cast(out_type)
-            expr = F.coalesce(expr, zero)
+            expr = f"CAST({expr} AS {out_type})"
+            if fill:
+                zero = "false" if out_type == "BOOLEAN" else f"CAST(0 AS {out_type})"
+                expr = f"coalesce({expr}, {zero})"
         elif fill:
-            expr = F.coalesce(expr, F.lit(0))
-        outputs.append(expr.alias(f.name))
+            expr = f"coalesce({expr}, 0)"
+        outputs.append(f"{expr} AS {f.name}")
+
+    aggregated = staged.groupBy(*keys).agg(
+        *[F.expr(f"{e} AS {n}") for n, e in totals.items()],
+        *[c.alias(n) for n, c in built.items()],
+    )
+    return aggregated.selectExpr(*[f"`{c}`" for c in ids], *outputs)
+
 
-    aggregated = staged.groupBy(*keys).agg(*[e.alias(n) for n, e in totals.items()])
-    return aggregated.select(*keys, *outputs)
+def _combine_sql(cents: str, fine: str) -> str:
+    """SQL text of :func:`combine_cents`."""
+    return f"(CAST({cents} AS DOUBLE) / 100.0 + coalesce({fine}, 0.0))"
 
 
 def to_long(wide: DataFrame, keys: list[str], features: list[str] | None = None, value_type: str = "double") -> DataFrame:
@@ -345,3 +362,19 @@ def partial_aggregates(df: DataFrame, spec: FeatureSpec, id_col: str | list[str]
 def features_from_partials(partials: DataFrame, like: DataFrame, spec: FeatureSpec, id_col: str | list[str] = "id", fill: bool = True, exist_as: str = "int") -> DataFrame:
     """Finish extraction from stored partials; ``like`` is any input with the source schema."""
     return extract(like, spec, id_col, fill=fill, exist_as=exist_as, _partials=partials)
+
+
+def merge_partials(partials: DataFrame, keys: list[str], extra: dict[str, Column] | None = None) -> DataFrame:
+    """Combine partial rows that share the keys and filter pattern (sums add, extremes fold)."""
+    flags = [c for c in partials.columns if c.startswith("__f")]
+    names = [c for c in partials.columns if c.startswith("__") and not c.startswith("__f")]
+
+    def fold(c: str) -> Column:
+        if c.startswith("__mn"):
+            return F.min(c)
+        if c.startswith("__mx"):
+            return F.max(c)
+        return F.sum(c)
+
+    aggs = [fold(c).alias(c) for c in names] + [e.alias(n) for n, e in (extra or {}).items()]
+    return partials.groupBy(*keys, *flags).agg(*aggs)

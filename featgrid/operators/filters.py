@@ -9,6 +9,7 @@ filters are strict on both sides.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, Callable
 
 from pyspark.sql import Column
@@ -26,7 +27,7 @@ class Filter:
     label: str
     column: Column
 
-    @property
+    @cached_property
     def key(self) -> str:
         """Identity of the predicate: equal expressions share one flag."""
         return str(self.column)

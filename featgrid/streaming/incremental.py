@@ -1,20 +1,24 @@
 """Keep the offer-response matrix current from daily loads instead of recomputing it.
 
 Purchase rows are batched by the UTC day they were loaded (``ingested_at``)
-and applied in day order. For each day:
-
-1. its rows are joined to the offer history and reduced to partial
-   aggregates per (shopper, filter pattern), written as that day's partition
-   of an append-only partials table (rewriting the partition on a rerun, so a
-   rerun never double-counts);
-2. the matrix rows of the shoppers that day touched are recomputed from all
-   their partials so far and upserted by id into the stored matrix;
-3. the day is recorded as committed.
+and applied in day order. The store holds, per shopper and filter pattern,
+the running partial aggregates of the extractor's first stage, in hash
+buckets of the shopper id, each row stamped with the last load day folded in.
+Applying a batch:
+
+1. reduce the batch's rows (joined to the offer history) to partials;
+2. read only the buckets those shoppers fall into, add the batch partials of
+   every shopper whose stamp is older than the batch, and rewrite those
+   buckets; a shopper already stamped with the batch (a rerun after a stop
+   between steps) is left as it is, so nothing is counted twice;
+3. rewrite the same buckets of the stored matrix from the new partials, so
+   every changed shopper's row is replaced by id;
+4. record the batch's days as committed.
 
 A rerun skips committed days, so rerunning a committed batch changes
-nothing, and a restart resumes after the last committed day. ``group_days``
-applies several pending days as one batch (catching up after downtime);
-every day is still committed on its own.
+nothing, and a restart resumes after the last committed day. Reads and
+writes are bounded by the buckets a batch touches, not by the history.
+``group_days`` applies several pending days as one batch when catching up.
 """
 
 from __future__ import annotations
@@ -28,14 +32,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featgrid.functions.scalars import utc_day
-from featgrid.operators.extractor import features_from_partials, partial_aggregates, to_long
-from featgrid.operators.joins import join_history
+from featgrid.operators.extractor import features_from_partials, merge_partials, partial_aggregates, to_long
+from featgrid.operators.joins import broadcast_if_small
 from featgrid.plans.offer_matrix import offer_spec
-from featgrid.session import fresh_dir
+from featgrid.session import checkpoint_root, fresh_dir
 from featgrid.sources import tables
-from featgrid.streaming.store import read_store, upsert_by_key
+from featgrid.streaming.store import BUCKET, DEFAULT_BUCKETS, bucket_of, read_buckets, read_store, write_buckets
 
 DAY = "load_day"
+APPLIED = "applied_through"
+# A catch-up run applies its pending days in at most this many merges; a daily run has one pending day.
+CATCH_UP_MERGES = 8
 
 
 def load_days(purchases: DataFrame) -> list[dt.date]:
@@ -60,28 +67,45 @@ def _commit(spark: SparkSession, store_dir: str, days: list[dt.date]) -> None:
     )
 
 
-def apply_batch(spark: SparkSession, base_dir: str, store_dir: str, days: list[dt.date]) -> None:
+def _offered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The offer history columns the matrix needs, broadcast when a bounded count proves it small."""
+    return broadcast_if_small(tables.offer_history(spark, base_dir).select("shopperid", "offer", "offerdate"))
+
+
+def apply_batch(
+    spark: SparkSession,
+    base_dir: str,
+    store_dir: str,
+    days: list[dt.date],
+    history: DataFrame | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
     """Apply the rows loaded on ``days`` (consecutive pending days) and commit each day."""
+    checkpoint_root(spark)
     spec = offer_spec()
-    purchases = tables.purchases(spark, base_dir)
-    history = tables.offer_history(spark, base_dir)
+    history = history if history is not None else _offered(spark, base_dir)
     start = dt.datetime.combine(min(days), dt.time(), dt.timezone.utc)
     end = dt.datetime.combine(max(days) + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    purchases = tables.purchases(spark, base_dir)
     loaded = purchases.where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end)))
-    joined = join_history(loaded, history, ["offer", "offerdate"])
-    partials_dir = os.path.join(store_dir, "partials")
-    day_partials = partial_aggregates(joined.withColumn(DAY, utc_day("ingested_at")), spec, ["id", DAY])
-    (
-        day_partials.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
-        .parquet(partials_dir)
-    )
-    stored = spark.read.parquet(partials_dir)
-    touched = stored.where(F.col(DAY).isin(*[F.lit(d) for d in days])).select("id").distinct()
-    history_so_far = stored.where(F.col(DAY) <= F.lit(max(days))).drop(DAY).join(touched, "id", "left_semi")
-    rows = features_from_partials(history_so_far, joined, spec, "id")
-    upsert_by_key(rows, os.path.join(store_dir, "matrix"), ["id"])
+    joined = loaded.join(history, loaded["id"] == history["shopperid"], "inner")
+    through = max(days)
+    batch = partial_aggregates(joined, spec, "id").withColumn(BUCKET, bucket_of(["id"], buckets)).checkpoint()
+    # At most `buckets` values.
+    touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+    state_dir = os.path.join(store_dir, "partials")
+    current = read_buckets(spark, state_dir, touched)
+    stamped = batch.withColumn(APPLIED, F.lit(through))
+    if current is None:
+        state = stamped
+    else:
+        applied = current.where(F.col(APPLIED) >= F.lit(through)).select("id").distinct()
+        fresh = stamped.join(applied, "id", "left_anti")
+        state = merge_partials(current.unionByName(fresh), [BUCKET, "id"], {APPLIED: F.max(APPLIED)})
+    state = state.checkpoint()
+    write_buckets(state, state_dir)
+    rows = features_from_partials(state.drop(APPLIED), joined.withColumn(BUCKET, F.lit(0)), spec, ["id", BUCKET])
+    write_buckets(rows, os.path.join(store_dir, "matrix"))
     _commit(spark, store_dir, days)
 
 
@@ -95,12 +119,11 @@ def merge_daily_batches(
     """Apply every pending load day up to ``until`` in day order; return the stored matrix (wide)."""
     done = committed_days(spark, store_dir)
     days = load_days(tables.purchases(spark, base_dir))
-    pending = [d for d in days if d not in done and (until is None or d <= until)]
     last_done = max(done) if done else None
-    if last_done is not None:
-        pending = [d for d in pending if d > last_done]
+    pending = [d for d in days if (last_done is None or d > last_done) and (until is None or d <= until)]
+    history = _offered(spark, base_dir)
     for i in range(0, len(pending), group_days):
-        apply_batch(spark, base_dir, store_dir, pending[i : i + group_days])
+        apply_batch(spark, base_dir, store_dir, pending[i : i + group_days], history)
     return read_store(spark, os.path.join(store_dir, "matrix"))
 
 
@@ -111,12 +134,24 @@ def stored_matrix_long(spark: SparkSession, store_dir: str) -> DataFrame:
     return to_long(stored.select("id", *features), ["id"])
 
 
-# A catch-up run applies pending days this many at a time; a daily run has one pending day.
-CATCH_UP_DAYS = 31
-
+def incremental_feature_merge(
+    spark: SparkSession,
+    base_dir: str,
+    store_dir: str | None = None,
+    group_days: int | None = None,
+    max_merges: int = CATCH_UP_MERGES,
+) -> DataFrame:
+    """Bring a stored matrix up to date with every load day of the purchase log; return it in long form.
 
-def incremental_feature_merge(spark: SparkSession, base_dir: str, store_dir: str | None = None, group_days: int = CATCH_UP_DAYS) -> DataFrame:
-    """Bring a stored matrix up to date with every load day of the purchase log; return it in long form."""
+    Without ``group_days``, pending days are applied in at most ``max_merges``
+    consecutive batches, so one pending day is one merge and a long backlog
+    does not cost a merge per day. Every day is committed.
+    """
     store = store_dir or fresh_dir(spark, "incremental_feature_merge")
+    if group_days is None:
+        done = committed_days(spark, store)
+        last = max(done) if done else None
+        pending = [d for d in load_days(tables.purchases(spark, base_dir)) if last is None or d > last]
+        group_days = max(1, -(-len(pending) // max_merges))
     merge_daily_batches(spark, base_dir, store, group_days=group_days)
     return stored_matrix_long(spark, store)

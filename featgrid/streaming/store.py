@@ -35,24 +35,43 @@ def upsert_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int =
     """Insert or replace ``updates`` rows by ``keys`` in the store at ``path``."""
     spark = updates.sparkSession
     checkpoint_root(spark)
-    staged = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
-    # At most `buckets` values: the partitions this upsert touches.
-    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
+    # Keep the updates: they are read for the bucket list and for the merge.
+    staged = updates.withColumn(BUCKET, bucket_of(keys, buckets)).persist()
     try:
-        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+        # At most `buckets` values: the partitions this upsert touches.
+        touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        current = read_buckets(spark, path, touched)
+        if current is not None:
+            replaced = staged.select(*[F.col(k).alias(f"__new_{k}") for k in keys])
+            cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(replaced[f"__new_{k}"]) for k in keys])
+            kept = current.join(replaced, cond, "left_anti")
+            merged = kept.unionByName(staged.select(*current.columns)).checkpoint()
+        else:
+            merged = staged
+        write_buckets(merged, path)
+    finally:
+        staged.unpersist()
+
+
+def bucket_of(keys: list[str], buckets: int):
+    """The bucket of a row: a hash of its key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def read_buckets(spark: SparkSession, path: str, touched: list[int]) -> DataFrame | None:
+    """The stored rows of the given buckets (with the bucket column), or None before the first write."""
+    try:
+        return spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
     except AnalysisException:
-        current = None
-    if current is not None:
-        replaced = staged.select(*[F.col(k).alias(f"__new_{k}") for k in keys])
-        cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(replaced[f"__new_{k}"]) for k in keys])
-        kept = current.join(replaced, cond, "left_anti")
-        merged = kept.unionByName(staged.select(*current.columns)).checkpoint()
-    else:
-        merged = staged
+        return None
+
+
+def write_buckets(rows: DataFrame, path: str) -> None:
+    """Replace the buckets present in ``rows``, leaving all other buckets as they are."""
     (
-        merged.repartition(BUCKET)
+        rows.repartition(BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
