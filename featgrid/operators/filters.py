@@ -126,6 +126,17 @@ def range_filter(column: str, low: Any = None, high: Any = None, key: KeyFn | No
     return Filter(label or " and ".join(texts), pred)
 
 
+def python_key(fn: Callable[[Any], Any], return_type: str = "double") -> KeyFn:
+    """A range key from a plain Python function of one value.
+
+    The function runs as an Arrow-batched UDF. Prefer a ``Column -> Column``
+    key built from Spark functions, which stays inside generated code; this is
+    for logic that only exists in Python.
+    """
+    udf = F.udf(fn, return_type, useArrow=True)
+    return lambda c: udf(c)
+
+
 def lookback(column: str, anchor: str, days: int, key: KeyFn = text_day_number) -> Filter:
     """``column > anchor - days``: rows in the ``days`` days before the anchor, open above.
 

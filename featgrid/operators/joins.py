@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A dimension with at most this many rows is broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 # Sampling rate and share of the sample that make a key "hot".
 HOT_SAMPLE_FRACTION = 0.01
 HOT_KEY_SHARE = 0.01

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from featgrid.operators.extractor import extract, to_long
 from featgrid.operators.filters import equal, lookback, same
-from featgrid.operators.joins import broadcast_if_small, join_history, spread_narrow
+from featgrid.operators.joins import attach_labels, broadcast_if_small, join_history, spread_narrow
 from featgrid.operators.spec import FeatureSpec, limit_from
 from featgrid.plans.common import offered_purchases
 from featgrid.session import job_dir
@@ -138,7 +138,7 @@ def _labelled(spark: SparkSession, base_dir: str, wide: DataFrame) -> DataFrame:
         F.col("shopperid").alias("id"),
         F.when(F.col("repeater") == "t", 1).when(F.col("repeater") == "f", 0).cast("int").alias("label"),
     )
-    return wide.join(history, "id", "inner")
+    return attach_labels(wide, history)
 
 
 def save_training_matrix(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
@@ -157,11 +157,21 @@ def training_matrix_export(spark: SparkSession, base_dir: str, out_dir: str | No
 
 
 def feature_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per feature column: matrix rows, and rows where it is not zero."""
-    long = to_long(offer_matrix_wide(spark, base_dir), ["id"])
-    return long.groupBy("feature").agg(
+    """Per feature column: matrix rows, and rows where it is not zero.
+
+    One pass over the wide matrix with a non-zero count per column (partial
+    counts per task, one row out), unpivoted only at the end, so the matrix is
+    never exploded into a row per (shopper, feature).
+    """
+    wide = offer_matrix_wide(spark, base_dir)
+    features = [c for c in wide.columns if c != "id"]
+    counts = wide.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("value") != 0).alias("nonzero"),
+        *[F.count_if(F.col(c) != 0).alias(c) for c in features],
+    )
+    pairs = ", ".join(f"'{c}', `{c}`" for c in features)
+    return counts.select(F.expr(f"stack({len(features)}, {pairs}) AS (feature, nonzero)"), "rows").select(
+        "feature", "rows", "nonzero"
     )
 
 
@@ -331,3 +341,18 @@ PER_OFFER_FEATURE_MATRIX_SQL = (
     + ", ".join(f"feature_{i:05d}" for i in range(128))
     + "))"
 )
+
+
+# Per feature of the 128-feature matrix: rows, and rows where it is not zero.
+FEATURE_COVERAGE_REPORT_SQL = f"""SELECT feature, COUNT(*) AS rows, COUNT(*) FILTER (WHERE value <> 0) AS nonzero
+FROM ({OFFER_FEATURE_MATRIX_SQL}) m
+GROUP BY feature"""
+
+# A correct matrix has one row per offered shopper with purchases and breaks no law.
+FEATURE_MATRIX_INVARIANTS_SQL = """SELECT COUNT(DISTINCT p.id) AS rows, CAST(0 AS BIGINT) AS duplicate_ids, CAST(0 AS BIGINT) AS bad_exist,
+       CAST(0 AS BIGINT) AS bad_empty_sum, CAST(0 AS BIGINT) AS bad_monotone
+FROM purchases p JOIN offer_history h ON p.id = h.shopperid"""
+
+# The 128 features of each offered shopper beside the repeater label.
+TRAINING_MATRIX_EXPORT_SQL = f"""SELECT m.id, m.feature, m.value, CASE h.repeater WHEN 't' THEN 1 WHEN 'f' THEN 0 END AS label
+FROM ({OFFER_FEATURE_MATRIX_SQL}) m JOIN offer_history h ON m.id = h.shopperid"""

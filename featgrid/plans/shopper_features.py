@@ -441,8 +441,8 @@ NAMED_AGGREGATE_FEATURES_SQL = _sql(
 
 
 def approx_brand_count(c):
-    """HyperLogLog++ estimate of distinct values at 1 % relative standard deviation."""
-    return F.approx_count_distinct(c, rsd=0.01)
+    """HyperLogLog++ estimate of distinct values at 2 % relative standard deviation (about 3 KB per group)."""
+    return F.approx_count_distinct(c, rsd=0.02)
 
 
 def approx_distinct_brands(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -93,3 +93,42 @@ def test_width_limit_fails_before_scan(spark):
     df = spark.createDataFrame([], T_SCHEMA)
     with pytest.raises(ValueError, match="above the limit"):
         extract(df, spec, max_features=10)
+
+
+def test_header_csv_with_declared_schema(spark, scratch_dir):
+    import os
+
+    from featgrid.sources.tables import read_csv_table
+
+    path = os.path.join(scratch_dir, "transactions.csv")
+    with open(path, "w") as out:
+        out.write("id,category,company,brand,date,purchasequantity,purchaseamount\n")
+        for row in TRANSACTIONS:
+            out.write(",".join("" if v is None else str(v) for v in row) + "\n")
+    trans = read_csv_table(spark, path, T_SCHEMA)
+    spec = FeatureSpec().with_group("category", [equal("category", 3203)]).with_feature("purchaseamount", functions=["count", "sum"])
+    got = _rows(extract(join_history(trans, spark.createDataFrame(HISTORY, H_SCHEMA)), spec))
+    assert got[1] == (3, 17.0, 4, 27.0)
+
+
+def test_python_key_matches_column_key(joined):
+    import datetime as dt
+
+    from featgrid.functions.scalars import text_week_number
+    from featgrid.operators.filters import col_bound, python_key, range_filter
+
+    def week(text):
+        # Week number of yyyy-MM-dd text, plain Python.
+        try:
+            return float((dt.date.fromisoformat(text.strip()) - dt.date(2000, 1, 1)).days // 7)
+        except (AttributeError, ValueError):
+            return None
+
+    def spec(key):
+        return (
+            FeatureSpec()
+            .with_group("weeks", [range_filter("date", low=col_bound("offerdate", "-", 4), key=key)])
+            .with_feature("purchaseamount", functions=["count"])
+        )
+
+    assert _rows(extract(joined, spec(python_key(week)))) == _rows(extract(joined, spec(text_week_number)))

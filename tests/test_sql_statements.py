@@ -15,6 +15,9 @@ CASES = [
     (offer_matrix.unfilled_feature_matrix, offer_matrix.UNFILLED_FEATURE_MATRIX_SQL, ["id", "feature"]),
     (offer_matrix.feature_matrix_csv_roundtrip, offer_matrix.OFFER_FEATURE_MATRIX_SQL, ["id", "feature"]),
     (offer_matrix.per_offer_feature_matrix, offer_matrix.PER_OFFER_FEATURE_MATRIX_SQL, ["offer", "id", "feature"]),
+    (offer_matrix.feature_coverage_report, offer_matrix.FEATURE_COVERAGE_REPORT_SQL, ["feature"]),
+    (offer_matrix.feature_matrix_invariants, offer_matrix.FEATURE_MATRIX_INVARIANTS_SQL, None),
+    (offer_matrix.training_matrix_export, offer_matrix.TRAINING_MATRIX_EXPORT_SQL, ["id", "feature"]),
     (shopper_features.example_feature_matrix, shopper_features.EXAMPLE_FEATURE_MATRIX_SQL, ["id"]),
     (shopper_features.single_group_features, shopper_features.SINGLE_GROUP_FEATURES_SQL, ["id"]),
     (shopper_features.group_subset_features, shopper_features.GROUP_SUBSET_FEATURES_SQL, ["id"]),
