@@ -6,12 +6,13 @@ that to evaluate every combination in one aggregation.
 
 Functions fall into three kinds, which decide how they are computed:
 
-* decomposable: count, exist, sum, avg, min, max. Partial results per
-  (entity, filter pattern) merge exactly, so they aggregate in two stages.
+* decomposable: count, exist, sum, avg, min, max, and approx_count_distinct
+  as a mergeable HyperLogLog sketch. Partial results per (entity, filter
+  pattern) merge, so they aggregate in two stages.
 * distinct: sumDistinct, countDistinct. They aggregate over distinct
   (entity, value) pairs, which never needs a per-entity set in memory.
 * other: any one-argument aggregate from ``pyspark.sql.functions`` by name
-  (median, approx_count_distinct, first, last, ...) or a ``Column -> Column``
+  (median, first, last, ...) or a ``Column -> Column``
   callable; they see the raw rows.
 """
 
@@ -35,7 +36,7 @@ ALIASES = {
     "approxCountDistinct": "approx_count_distinct",
 }
 
-DECOMPOSABLE = ("count", "exist", "sum", "avg", "min", "max")
+DECOMPOSABLE = ("count", "exist", "sum", "avg", "min", "max", "approx_count_distinct")
 DISTINCT = ("sumDistinct", "countDistinct")
 # Functions that read the raw column rather than its numeric value.
 RAW_INPUT = ("count", "exist", "countDistinct", "approx_count_distinct")

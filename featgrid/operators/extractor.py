@@ -34,6 +34,9 @@ from pyspark.sql import types as T
 from featgrid.functions.scalars import cents_and_fine, to_numeric
 from featgrid.operators.spec import Feature, FeatureSpec, limit_from
 
+# HyperLogLog sketches for approximate distinct counts: 2^12 buckets, about 1.6 % error.
+SKETCH_LG_K = 12
+
 
 @dataclass
 class _Source:
@@ -162,7 +165,7 @@ def extract(
             cents, fine = cents_and_fine(raw)
             measures[f"__c{k}"] = cents
             measures[f"__e{k}"] = fine
-        if kinds & {"countDistinct"} or any(
+        if kinds & {"countDistinct", "approx_count_distinct"} or any(
             f.function.raw_input and f.function.kind == "other" for f in plan.features if f.source == src.name
         ):
             measures[f"__w{k}"] = raw
@@ -203,6 +206,10 @@ def extract(
                 aggs[f"__mn{k}"] = (F.min(v), v)
             if name == "max":
                 aggs[f"__mx{k}"] = (F.max(v), v)
+            if name == "approx_count_distinct":
+                if not two_stage:
+                    raise ValueError("single-stage extraction cannot merge distinct-count sketches")
+                aggs[f"__hs{k}"] = (F.hll_sketch_agg(F.col(f"__w{k}"), SKETCH_LG_K), None)
         flags = [F.col(c) for c in flag_cols]
         if two_stage:
             parts.append(base.groupBy(*keys, *flags).agg(*[agg.alias(n) for n, (agg, _) in aggs.items()]))
@@ -292,6 +299,8 @@ def extract(
                 else:
                     expr = f"CASE WHEN {total('nn')} > 0 THEN {s} END"
                 out_type = "DOUBLE"
+            elif name == "approx_count_distinct":
+                expr, out_type = f"hll_sketch_estimate({total('hs', 'hll_union_agg')})", "BIGINT"
             elif name == "min":
                 expr, out_type = total("mn", "min"), src.value_type().simpleString()
             else:
@@ -370,6 +379,8 @@ def merge_partials(partials: DataFrame, keys: list[str], extra: dict[str, Column
     names = [c for c in partials.columns if c.startswith("__") and not c.startswith("__f")]
 
     def fold(c: str) -> Column:
+        if c.startswith("__hs"):
+            return F.hll_union_agg(c)
         if c.startswith("__mn"):
             return F.min(c)
         if c.startswith("__mx"):

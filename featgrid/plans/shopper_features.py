@@ -440,17 +440,12 @@ NAMED_AGGREGATE_FEATURES_SQL = _sql(
 )
 
 
-def approx_brand_count(c):
-    """HyperLogLog++ estimate of distinct values at 2 % relative standard deviation (about 3 KB per group)."""
-    return F.approx_count_distinct(c, rsd=0.02)
-
-
 def approx_distinct_brands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct brands per shopper, last 90 days and overall."""
     spec = (
         FeatureSpec()
         .with_group("date", _lookbacks((90,)))
-        .with_feature("brand", functions=[approx_brand_count])
+        .with_feature("brand", functions=["approx_count_distinct"])
     )
     return _features(spark, base_dir, spec)
 
