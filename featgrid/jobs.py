@@ -59,5 +59,6 @@ JOBS = {
     "prediction_metrics": training.prediction_metrics,
     "repeater_model_from_lines": training.repeater_model_from_lines,
     "repeater_model_from_purchases": training.repeater_model_from_purchases,
+    "repeater_model_holdout": training.repeater_model_holdout,
     "incremental_feature_merge": incremental.incremental_feature_merge,
 }

@@ -77,15 +77,18 @@ def sgd_weights(points: DataFrame, iterations: int = 100, step: float = 1.0, reg
     return [float(v) for v in model.weights.toArray()]
 
 
-def prediction_metrics(scored: DataFrame, label_col: str = "label", prediction_col: str = "prediction") -> DataFrame:
-    """One row: total, correct, accuracy and mean squared error of 0/1 predictions."""
+def prediction_metrics(scored: DataFrame, label_col: str = "label", prediction_col: str = "prediction", by: list[str] | None = None) -> DataFrame:
+    """Total, correct, accuracy and mean squared error of 0/1 predictions: one row, or one per ``by`` group."""
     label = F.col(label_col).cast("double")
     pred = F.col(prediction_col).cast("double")
-    return scored.agg(
+    by = by or []
+    grouped = scored.groupBy(*by) if by else scored
+    return grouped.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(label == pred).alias("correct"),
         F.avg(F.pow(label - pred, 2)).alias("mse"),
     ).select(
+        *by,
         "total",
         "correct",
         (F.col("correct") / F.col("total")).alias("accuracy"),

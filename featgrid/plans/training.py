@@ -111,3 +111,29 @@ def repeater_model_from_purchases(spark: SparkSession, base_dir: str, out_dir: s
     points = repeater.matrix_points(saved, features).checkpoint()
     weights = repeater.fit_logistic(points)
     return repeater.prediction_metrics(repeater.score(points, weights))
+
+
+# One shopper in this many is held out of training, chosen by a hash of the id.
+HOLDOUT_EVERY = 10
+
+
+def repeater_model_holdout(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Judge the repeater classifier on shoppers it did not see.
+
+    The labelled offer matrix is split by a hash of the shopper id (one in
+    ten held out, the same split on every run), the classifier is fitted on
+    the training shoppers, and every shopper is scored. One row per split
+    (``train``, ``holdout``): total, correct, accuracy and mean squared error.
+    """
+    checkpoint_root(spark)
+    saved = offer_matrix.save_training_matrix(spark, base_dir, out_dir or job_dir(spark, "repeater_model_holdout"))
+    features = [c for c in saved.columns if c.startswith("feature_")]
+    held_out = F.pmod(F.xxhash64("id"), F.lit(HOLDOUT_EVERY)) == 0
+    points = (
+        repeater.matrix_points(saved, features)
+        .withColumn("split", F.when(held_out, F.lit("holdout")).otherwise(F.lit("train")))
+        .checkpoint()
+    )
+    weights = repeater.fit_logistic(points.where(F.col("split") == "train"))
+    scored = repeater.score(points, weights, keep=("id", "label", "split"))
+    return repeater.prediction_metrics(scored, by=["split"])

@@ -68,3 +68,12 @@ def test_predictions_follow_the_weights(spark, small_dir):
     report = training.repeater_model_from_lines(spark, small_dir).first()
     assert report["correct"] == int((scored.label == scored.prediction).sum())
     assert report["accuracy"] + report["mse"] == 1.0 or abs(report["accuracy"] + report["mse"] - 1.0) < 1e-12
+
+
+def test_holdout_covers_every_shopper_once(spark, small_dir):
+    report = {r["split"]: r for r in training.repeater_model_holdout(spark, small_dir).collect()}
+    wide = training.offer_matrix.offer_matrix_wide(spark, small_dir)
+    assert set(report) <= {"train", "holdout"}
+    assert sum(r["total"] for r in report.values()) == wide.count()
+    for r in report.values():
+        assert abs(r["accuracy"] + r["mse"] - 1.0) < 1e-12
