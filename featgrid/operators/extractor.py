@@ -34,6 +34,11 @@ from pyspark.sql import types as T
 from featgrid.functions.scalars import cents_and_fine, to_numeric
 from featgrid.operators.spec import Feature, FeatureSpec, limit_from
 
+# Up to this many filters are packed as bits of one BIGINT pattern column, so
+# the first stage groups by (id, pattern) rather than by one column per filter.
+MAX_PACKED_FLAGS = 62
+PATTERN = "__pat"
+
 # HyperLogLog sketches for approximate distinct counts: 2^12 buckets, about 1.6 % error.
 SKETCH_LG_K = 12
 
@@ -107,11 +112,43 @@ class _Plan:
     def pass_col(self, f: Feature) -> str:
         return self.combos[self.combo_key(f)]
 
+    @property
+    def packed(self) -> bool:
+        """Whether every flag fits as one bit of a single pattern column."""
+        return len(self.flags) <= MAX_PACKED_FLAGS
+
+    def flag_columns(self) -> dict[str, Column]:
+        """The projected filter columns: one packed pattern, or one boolean per filter."""
+        if not self.packed:
+            return {name: expr for name, expr in self.flags.values()}
+        bits = [F.when(expr, F.lit(1 << i).cast("long")).otherwise(F.lit(0).cast("long")) for i, (_, expr) in enumerate(self.flags.values())]
+        pattern = bits[0] if bits else F.lit(0).cast("long")
+        for b in bits[1:]:
+            pattern = pattern.bitwiseOR(b)
+        return {PATTERN: pattern}
+
+    def _mask(self, key: tuple[str, ...]) -> int:
+        order = {k: i for i, k in enumerate(self.flags)}
+        mask = 0
+        for k in key:
+            mask |= 1 << order[k]
+        return mask
+
     def pass_expr(self, key: tuple[str, ...]) -> Column:
-        return _and([F.col(self.flags[k][0]) for k in key])
+        if not self.packed:
+            return _and([F.col(self.flags[k][0]) for k in key])
+        if not key:
+            return F.lit(True)
+        mask = F.lit(self._mask(key)).cast("long")
+        return F.col(PATTERN).bitwiseAND(mask) == mask
 
     def pass_sql(self, key: tuple[str, ...]) -> str:
-        return " AND ".join(self.flags[k][0] for k in key) if key else "true"
+        if not key:
+            return "true"
+        if not self.packed:
+            return " AND ".join(self.flags[k][0] for k in key)
+        mask = self._mask(key)
+        return f"({PATTERN} & {mask}L) = {mask}L"
 
     def kinds(self, src: _Source) -> set[str]:
         return {f.function.name for f in self.features if f.source == src.name}
@@ -169,10 +206,11 @@ def extract(
             f.function.raw_input and f.function.kind == "other" for f in plan.features if f.source == src.name
         ):
             measures[f"__w{k}"] = raw
-    flag_cols = [name for name, _ in plan.flags.values()]
+    flag_exprs = plan.flag_columns()
+    flag_cols = list(flag_exprs)
     base = source.select(
         *keys,
-        *[expr.alias(name) for name, expr in plan.flags.values()],
+        *[expr.alias(name) for name, expr in flag_exprs.items()],
         *[expr.alias(name) for name, expr in measures.items()],
     )
 
@@ -375,8 +413,8 @@ def features_from_partials(partials: DataFrame, like: DataFrame, spec: FeatureSp
 
 def merge_partials(partials: DataFrame, keys: list[str], extra: dict[str, Column] | None = None) -> DataFrame:
     """Combine partial rows that share the keys and filter pattern (sums add, extremes fold)."""
-    flags = [c for c in partials.columns if c.startswith("__f")]
-    names = [c for c in partials.columns if c.startswith("__") and not c.startswith("__f")]
+    flags = [c for c in partials.columns if c.startswith("__f") or c == PATTERN]
+    names = [c for c in partials.columns if c.startswith("__") and c not in flags]
 
     def fold(c: str) -> Column:
         if c.startswith("__hs"):

@@ -132,3 +132,18 @@ def test_python_key_matches_column_key(joined):
         )
 
     assert _rows(extract(joined, spec(python_key(week)))) == _rows(extract(joined, spec(text_week_number)))
+
+
+def test_many_filters_fall_back_to_boolean_flags(spark):
+    from featgrid import sql
+
+    rows = [(i % 5, q) for i, q in enumerate(range(-40, 40))]
+    df = spark.createDataFrame(rows, "id bigint, purchasequantity bigint")
+    bounds = list(range(-35, 35))
+    spec = FeatureSpec().with_group("q", [sql(f"purchasequantity > {b}") for b in bounds]).with_feature(
+        "purchasequantity", functions=["count"]
+    )
+    got = _rows(extract(df, spec))
+    for ident in range(5):
+        mine = [q for i, q in rows if i == ident]
+        assert got[ident] == tuple(sum(1 for q in mine if q > b) for b in bounds) + (len(mine),)
