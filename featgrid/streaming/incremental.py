@@ -89,8 +89,15 @@ def apply_batch(
     purchases = tables.purchases(spark, base_dir)
     loaded = purchases.where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end)))
     joined = loaded.join(history, loaded["id"] == history["shopperid"], "inner")
+    batch = partial_aggregates(joined, spec, "id").withColumn(BUCKET, bucket_of(["id"], buckets)).persist()
+    try:
+        _apply(spark, store_dir, days, spec, joined, batch, buckets)
+    finally:
+        batch.unpersist()
+
+
+def _apply(spark: SparkSession, store_dir: str, days: list[dt.date], spec, joined: DataFrame, batch: DataFrame, buckets: int) -> None:
     through = max(days)
-    batch = partial_aggregates(joined, spec, "id").withColumn(BUCKET, bucket_of(["id"], buckets)).checkpoint()
     # At most `buckets` values.
     touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
     state_dir = os.path.join(store_dir, "partials")
