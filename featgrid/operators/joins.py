@@ -106,6 +106,22 @@ def join_history(purchases: DataFrame, history: DataFrame, history_columns: list
     return skew_safe_join(purchases, history, "id", "shopperid")
 
 
+def distinct_entities(df: DataFrame, id_col: str = "id") -> DataFrame:
+    """The distinct ids of an input (map-side partial distinct, then one shuffle)."""
+    return df.select(id_col).distinct()
+
+
+def attach_features(ids: DataFrame, block: DataFrame, id_col: str = "id") -> DataFrame:
+    """Left-join a block of feature columns onto the id list, keeping every id.
+
+    :func:`featgrid.extract` never needs this (its one aggregation already
+    yields every entity); it is for combining feature blocks computed apart,
+    joining once per block rather than once per feature.
+    """
+    renamed = block.withColumnRenamed(id_col, "__block_id")
+    return ids.join(renamed, ids[id_col].eqNullSafe(renamed["__block_id"]), "left").drop("__block_id")
+
+
 def attach_labels(matrix: DataFrame, labels: DataFrame, id_col: str = "id") -> DataFrame:
     """Append the label columns of ``labels`` to each matrix row with the same id (inner)."""
     return matrix.join(labels, id_col, "inner")

@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 # Settings that matter for the extractor's plans. AQE coalesces the many small
 # shuffle partitions of the aggregation stages and splits skewed join
 # partitions; forcing the skew split lets it act even when the aggregate after
-# the join then needs its own exchange.
+# the join then needs its own exchange. Streaming state (one row of partial
+# aggregates per shopper) lives in RocksDB off the JVM heap, checkpointed as
+# changelogs.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -22,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.codegen.maxFields": "2000",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

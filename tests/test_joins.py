@@ -25,3 +25,13 @@ def test_spread_only_narrow_inputs(spark):
     assert spread_narrow(narrow, 8).rdd.getNumPartitions() == 8
     wide = spark.range(100).repartition(16)
     assert spread_narrow(wide, 8) is wide
+
+
+def test_attach_features_keeps_every_id(spark):
+    from featgrid.operators.joins import attach_features, distinct_entities
+
+    facts = spark.createDataFrame([(1, 2.0), (1, 3.0), (2, 1.0), (None, 4.0)], "id bigint, v double")
+    ids = distinct_entities(facts)
+    block = facts.where("v > 1.5").groupBy("id").sum("v")
+    got = sorted(attach_features(ids, block).collect(), key=lambda r: (r[0] is None, r[0] or 0))
+    assert [tuple(r) for r in got] == [(1, 5.0), (2, None), (None, 4.0)]
