@@ -2,6 +2,7 @@
 
     python -m featgrid list
     python -m featgrid run offer_feature_matrix --tables DIR [--out DIR] [--write PATH] [--master local[8]]
+    python -m featgrid run declared_feature_extract --tables DIR --declaration features.json
 
 ``--tables`` is the folder holding ``purchases.parquet``, ``offer_history.parquet``,
 ``offers.parquet`` and ``feature_lines.parquet``. Jobs that save files write them
@@ -29,6 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--write")
     run.add_argument("--master")
     run.add_argument("--checkpoint-dir")
+    run.add_argument("--declaration", help="JSON declaration file for declared_feature_extract")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, fn in sorted(JOBS.items()):
@@ -38,7 +40,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, conf=conf)
     if args.out:
         spark.conf.set("spark.featgrid.output.dir", args.out)
-    result = JOBS[args.job](spark, args.tables)
+    if args.declaration:
+        if args.job != "declared_feature_extract":
+            parser.error("--declaration applies to declared_feature_extract only")
+        with open(args.declaration) as src:
+            result = JOBS[args.job](spark, args.tables, declaration=src.read())
+    else:
+        result = JOBS[args.job](spark, args.tables)
     if args.write:
         result.write.mode("overwrite").parquet(args.write)
     else:
