@@ -377,10 +377,16 @@ def extract(
             expr = f"coalesce({expr}, 0)"
         outputs.append(f"{expr} AS {f.name}")
 
-    aggregated = staged.groupBy(*keys).agg(
-        *[F.expr(f"{e} AS {n}") for n, e in totals.items()],
-        *[c.alias(n) for n, c in built.items()],
-    )
+    if built:
+        aggregated = staged.groupBy(*keys).agg(
+            *[F.expr(f"{e} AS {n}") for n, e in totals.items()],
+            *[c.alias(n) for n, c in built.items()],
+        )
+    else:
+        # One statement for the whole aggregation: a single call into the JVM.
+        id_list = ", ".join(f"`{c}`" for c in ids)
+        aggs = ",\n  ".join(f"{e} AS {n}" for n, e in totals.items())
+        aggregated = staged.sparkSession.sql(f"SELECT {id_list},\n  {aggs}\nFROM {{staged}}\nGROUP BY {id_list}", staged=staged)
     return aggregated.selectExpr(*[f"`{c}`" for c in ids], *outputs)
 
 
