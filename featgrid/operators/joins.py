@@ -127,16 +127,23 @@ def attach_labels(matrix: DataFrame, labels: DataFrame, id_col: str = "id") -> D
     return matrix.join(labels, id_col, "inner")
 
 
-def spread_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over more tasks when the input is split into too few.
+# Only inputs scanned in at most this many partitions are spread: they hold at
+# most this many file splits (a few GB), so the extra exchange stays cheap.
+SPREAD_MAX_PARTITIONS = 16
+
+
+def spread_narrow(df: DataFrame, min_partitions: int | None = None, max_partitions: int = SPREAD_MAX_PARTITIONS) -> DataFrame:
+    """Round-robin the rows over more tasks when a small input is split into too few.
 
     A table stored as a few large row groups scans in a few tasks, and all
     per-row work after the scan (parsing, flags, partial aggregation) would
-    run in them. Inputs that already have at least ``min_partitions``
-    partitions (default: twice the cluster's parallelism) pass unchanged, so
-    large tables never pay for the extra exchange.
+    run in them. An input is spread over ``min_partitions`` tasks (default:
+    twice the cluster's parallelism) only when it has fewer partitions than
+    that and at most ``max_partitions``; large tables, which always have
+    many splits, pass unchanged and never pay for the extra exchange.
     """
     target = min_partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    current = df.rdd.getNumPartitions()
+    if current >= target or current > max_partitions:
         return df
     return df.repartition(target)

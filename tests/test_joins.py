@@ -35,3 +35,8 @@ def test_attach_features_keeps_every_id(spark):
     block = facts.where("v > 1.5").groupBy("id").sum("v")
     got = sorted(attach_features(ids, block).collect(), key=lambda r: (r[0] is None, r[0] or 0))
     assert [tuple(r) for r in got] == [(1, 5.0), (2, None), (None, 4.0)]
+
+
+def test_spread_leaves_many_split_inputs_alone(spark):
+    many = spark.range(1000).repartition(40)
+    assert spread_narrow(many, 400) is many
