@@ -39,21 +39,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def hot_keys(facts: DataFrame, key: str, fraction: float = HOT_SAMPLE_FRACTION, share: float = HOT_KEY_SHARE) -> list:
     """Keys holding at least ``share`` of a sample of ``facts``.
 
-    At most ``1 / share`` keys can qualify, so the list collected to the
-    driver is bounded whatever the data size.
+    Reads only the key column, once: the sampled keys are kept for the two
+    small jobs that count them. At most ``1 / share`` keys can qualify (and
+    at most ``HOT_KEY_LIMIT`` are kept), so the list collected to the driver
+    is bounded whatever the data size.
     """
-    sample = facts.select(key).sample(fraction=fraction, seed=17)
-    total = sample.count()
-    if total == 0:
-        return []
-    rows = (
-        sample.groupBy(key)
-        .count()
-        .where(F.col("count") >= F.lit(max(1.0, share * total)))
-        .orderBy(F.col("count").desc())
-        .limit(HOT_KEY_LIMIT)
-        .collect()
-    )
+    sample = facts.select(key).sample(fraction=fraction, seed=17).persist()
+    try:
+        total = sample.count()
+        if total == 0:
+            return []
+        rows = (
+            sample.groupBy(key)
+            .count()
+            .where(F.col("count") >= F.lit(max(1.0, share * total)))
+            .orderBy(F.col("count").desc())
+            .limit(HOT_KEY_LIMIT)
+            .collect()
+        )
+    finally:
+        sample.unpersist()
     return [r[0] for r in rows if r[0] is not None]
 
 
