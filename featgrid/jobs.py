@@ -15,6 +15,7 @@ JOBS = {
     "feature_coverage_report": offer_matrix.feature_coverage_report,
     "feature_matrix_invariants": offer_matrix.feature_matrix_invariants,
     "per_offer_feature_matrix": offer_matrix.per_offer_feature_matrix,
+    "offer_recency_features": offer_matrix.offer_recency_features,
     "declared_feature_extract": shopper_features.declared_feature_extract,
     "example_feature_matrix": shopper_features.example_feature_matrix,
     "single_group_features": shopper_features.single_group_features,

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featgrid.operators.extractor import extract, to_long
-from featgrid.operators.filters import equal, lookback, same
+from featgrid.functions.scalars import text_day_number
+from featgrid.operators.filters import col_bound, equal, lookback, range_filter, same
 from featgrid.operators.joins import attach_labels, broadcast_if_small, join_history, spread_narrow
 from featgrid.operators.spec import FeatureSpec, limit_from
 from featgrid.plans.common import offered_purchases
@@ -356,3 +357,59 @@ FROM purchases p JOIN offer_history h ON p.id = h.shopperid"""
 # The 128 features of each offered shopper beside the repeater label.
 TRAINING_MATRIX_EXPORT_SQL = f"""SELECT m.id, m.feature, m.value, CASE h.repeater WHEN 't' THEN 1 WHEN 'f' THEN 0 END AS label
 FROM ({OFFER_FEATURE_MATRIX_SQL}) m JOIN offer_history h ON m.id = h.shopperid"""
+
+
+def offer_recency_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from the last purchase of the offered category, company and brand to the offer day.
+
+    Per offered shopper (whose offer is in the catalogue and who has
+    purchases): for each of the offer's category, company and brand, the
+    number of days between the latest strictly earlier purchase of it and the
+    offer date, and the same for any purchase; NULL when there is none.
+    Columns feature_00000 to feature_00003 in the order category, company,
+    brand, any.
+    """
+    catalogue = broadcast_if_small(
+        tables.offers(spark, base_dir).select(
+            "offer",
+            F.col("category").alias("offer_category"),
+            F.col("company").alias("offer_company"),
+            F.col("brand").alias("offer_brand"),
+        )
+    )
+    history = tables.offer_history(spark, base_dir).join(catalogue, "offer", "inner")
+    purchases = spread_narrow(tables.purchases(spark, base_dir))
+    joined = join_history(purchases, history, ["offerdate", "offer_category", "offer_company", "offer_brand"])
+    joined = joined.withColumn("purchase_day", text_day_number("date"))
+    before = range_filter("date", high=col_bound("offerdate"), key=text_day_number)
+    spec = (
+        FeatureSpec()
+        .with_group("before", [before])
+        .with_group(
+            "offered",
+            [same("category", "offer_category"), same("company", "offer_company"), same("brand", "offer_brand")],
+        )
+        .with_feature("purchase_day", functions=["max"])
+    )
+    latest = extract(joined, spec, "id", fill=False)
+    offer_day = tables.offer_history(spark, base_dir).select(
+        F.col("shopperid").alias("id"), text_day_number("offerdate").alias("_offer_day")
+    )
+    # Combinations: before and each offered attribute, then before alone (any purchase).
+    return latest.join(offer_day, "id", "inner").select(
+        "id",
+        *[(F.col("_offer_day") - F.col(f"feature_{c:05d}")).alias(f"feature_{c:05d}") for c in range(4)],
+    )
+
+
+# Days since the last earlier purchase of the offer's category, company and brand, and of anything.
+OFFER_RECENCY_FEATURES_SQL = (
+    sqltext.JOINED_PER_OFFER_CTE
+    + """
+SELECT id,
+  MIN(offer_day - day) FILTER (WHERE day < offer_day AND category = offer_category) AS feature_00000,
+  MIN(offer_day - day) FILTER (WHERE day < offer_day AND company = offer_company) AS feature_00001,
+  MIN(offer_day - day) FILTER (WHERE day < offer_day AND brand = offer_brand) AS feature_00002,
+  MIN(offer_day - day) FILTER (WHERE day < offer_day) AS feature_00003
+FROM joined GROUP BY id"""
+)
