@@ -1,6 +1,6 @@
 """One-scan evaluation of a :class:`FeatureSpec`.
 
-The reference formula is "for every feature, filter, group by entity and
+The plain formula is "for every feature, filter, group by entity and
 aggregate, then left-join the result onto the entity list". Running it as
 written costs one aggregation and one join per feature. Because every
 aggregate here ignores NULLs, the same numbers come out of
@@ -10,11 +10,12 @@ aggregate here ignores NULLs, the same numbers come out of
 and each entity appears exactly when it has rows, which is the left join onto
 the distinct ids. The plan below evaluates that form in stages:
 
-1. Project every distinct filter once as a boolean flag (NULL is false) and
-   the typed measures.
-2. Decomposable functions (count, exist, sum, avg, min, max) aggregate by
-   (id, flags...). Map-side partial aggregation shrinks every entity, hot ones
-   included, to at most one row per flag pattern before any shuffle.
+1. Project every distinct filter once as a flag (NULL is false), packed as
+   the bits of one pattern column, and the typed measures.
+2. Decomposable functions (count, exist, sum, avg, min, max, sketches)
+   aggregate by (id, pattern). Map-side partial aggregation shrinks every
+   entity, hot ones included, to at most one row per pattern before any
+   shuffle.
 3. Distinct functions aggregate by (id, value), recording per combination
    whether the value occurs on a passing row; no per-entity set is ever held.
 4. Other named functions read the projected rows directly.

@@ -3,7 +3,7 @@
 A :class:`FeatureSpec` holds named filter groups and feature declarations.
 Every builder method returns a new spec, so two extractors never share state.
 
-Column order, which is the contract of a headerless matrix:
+Column order, which is what the fields of a headerless matrix mean:
 
 * declarations in call order; within one, combinations are the outer loop and
   functions the inner;

@@ -118,7 +118,7 @@ HOLDOUT_EVERY = 10
 
 
 def repeater_model_holdout(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge the repeater classifier on shoppers it did not see.
+    """Evaluate the repeater classifier on shoppers it did not see.
 
     The labelled offer matrix is split by a hash of the shopper id (one in
     ten held out, the same split on every run), the classifier is fitted on

@@ -1,6 +1,6 @@
 """Reading and writing feature matrices as headerless CSV.
 
-A saved matrix has no header, so field position is the contract: the entity
+A saved matrix has no header, so field position carries the meaning: the entity
 id first, then the features in declaration order, then optional trailing
 columns such as a label. Doubles are written by Spark's CSV writer with as
 many digits as needed to read back the same double.

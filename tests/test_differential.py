@@ -39,7 +39,7 @@ def rows(spark):
 
 
 def plain(df, spec, fill=True):
-    """Reference evaluation: one filtered aggregate and one left join per feature."""
+    """Plain evaluation: one filtered aggregate and one left join per feature."""
     ids = df.select("id").distinct()
     out = ids
     for f in spec.features():
