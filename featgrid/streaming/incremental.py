@@ -89,33 +89,42 @@ def apply_batch(
     purchases = tables.purchases(spark, base_dir)
     loaded = purchases.where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end)))
     joined = loaded.join(history, loaded["id"] == history["shopperid"], "inner")
+    fold_partials(spark, store_dir, joined, spec, max(days), buckets)
+    _commit(spark, store_dir, days)
+
+
+def fold_partials(spark: SparkSession, store_dir: str, joined: DataFrame, spec, stamp, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Fold the partials of ``joined`` rows into the stored state and rewrite the touched matrix buckets.
+
+    ``stamp`` orders the batches (a load day, a micro-batch id). A shopper
+    whose state already carries this stamp or a later one was folded in by an
+    earlier attempt at the same batch and is left as it is, so repeating a
+    batch never counts its rows twice.
+    """
+    checkpoint_root(spark)
     batch = partial_aggregates(joined, spec, "id").withColumn(BUCKET, bucket_of(["id"], buckets)).persist()
     try:
-        _apply(spark, store_dir, days, spec, joined, batch, buckets)
+        # At most `buckets` values.
+        touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        state_dir = os.path.join(store_dir, "partials")
+        current = read_buckets(spark, state_dir, touched)
+        stamped = batch.withColumn(APPLIED, F.lit(stamp))
+        if current is None:
+            state = stamped
+        else:
+            applied = current.where(F.col(APPLIED) >= F.lit(stamp)).select("id").distinct()
+            fresh = stamped.join(applied, "id", "left_anti")
+            state = merge_partials(current.unionByName(fresh), [BUCKET, "id"], {APPLIED: F.max(APPLIED)})
+        state = state.checkpoint()
+        write_buckets(state, state_dir)
+        rows = features_from_partials(state.drop(APPLIED), joined.withColumn(BUCKET, F.lit(0)), spec, ["id", BUCKET])
+        write_buckets(rows, os.path.join(store_dir, "matrix"))
     finally:
         batch.unpersist()
 
 
-def _apply(spark: SparkSession, store_dir: str, days: list[dt.date], spec, joined: DataFrame, batch: DataFrame, buckets: int) -> None:
-    through = max(days)
-    # At most `buckets` values.
-    touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
-    state_dir = os.path.join(store_dir, "partials")
-    current = read_buckets(spark, state_dir, touched)
-    stamped = batch.withColumn(APPLIED, F.lit(through))
-    if current is None:
-        state = stamped
-    else:
-        applied = current.where(F.col(APPLIED) >= F.lit(through)).select("id").distinct()
-        fresh = stamped.join(applied, "id", "left_anti")
-        state = merge_partials(current.unionByName(fresh), [BUCKET, "id"], {APPLIED: F.max(APPLIED)})
-    state = state.checkpoint()
-    write_buckets(state, state_dir)
-    rows = features_from_partials(state.drop(APPLIED), joined.withColumn(BUCKET, F.lit(0)), spec, ["id", BUCKET])
-    write_buckets(rows, os.path.join(store_dir, "matrix"))
-    _commit(spark, store_dir, days)
-
-
 def merge_daily_batches(
     spark: SparkSession,
     base_dir: str,
