@@ -40,3 +40,17 @@ def test_attach_features_keeps_every_id(spark):
 def test_spread_leaves_many_split_inputs_alone(spark):
     many = spark.range(1000).repartition(40)
     assert spread_narrow(many, 400) is many
+
+
+def test_matrix_is_the_same_through_the_split_join(spark, small_dir):
+    from featgrid.operators.extractor import extract
+    from featgrid.plans.offer_matrix import offer_spec
+    from featgrid.sources import tables
+
+    purchases = tables.purchases(spark, small_dir)
+    history = tables.offer_history(spark, small_dir).select("shopperid", "offerdate")
+    broadcast = skew_safe_join(purchases, history, "id", "shopperid")
+    split = skew_safe_join(purchases, history, "id", "shopperid", broadcast_max_rows=0, hot_share=0.05)
+    a, b = extract(broadcast, offer_spec()), extract(split, offer_spec())
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0
