@@ -16,6 +16,7 @@ JOBS = {
     "feature_matrix_invariants": offer_matrix.feature_matrix_invariants,
     "per_offer_feature_matrix": offer_matrix.per_offer_feature_matrix,
     "offer_recency_features": offer_matrix.offer_recency_features,
+    "offer_repeat_rates_by_recency": offer_matrix.offer_repeat_rates_by_recency,
     "declared_feature_extract": shopper_features.declared_feature_extract,
     "example_feature_matrix": shopper_features.example_feature_matrix,
     "single_group_features": shopper_features.single_group_features,

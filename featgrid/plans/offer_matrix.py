@@ -413,3 +413,48 @@ SELECT id,
   MIN(offer_day - day) FILTER (WHERE day < offer_day) AS feature_00003
 FROM joined GROUP BY id"""
 )
+
+
+# Look-back windows, in days, for grouping shoppers by their last purchase of the offered brand.
+RECENCY_WINDOWS = (30, 60, 90)
+
+
+def offer_repeat_rates_by_recency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per offer and recency window: shoppers, repeaters and repeat rate.
+
+    ``within_days`` is the smallest window n (30, 60 or 90 days) that holds a
+    purchase of the offered brand strictly before the offer day, else 0 (no
+    such purchase in the last 90 days, or none at all). Shoppers whose offer
+    is not in the catalogue are left out.
+    """
+    recency = offer_recency_features(spark, base_dir).select("id", F.col("feature_00002").alias("brand_days"))
+    catalogue = broadcast_if_small(tables.offers(spark, base_dir).select("offer"))
+    shoppers = tables.offer_history(spark, base_dir).join(catalogue, "offer", "inner").select(
+        F.col("shopperid").alias("id"), "offer", "repeater"
+    )
+    within = F.lit(0)
+    for n in reversed(RECENCY_WINDOWS):
+        within = F.when(F.col("brand_days") < n, F.lit(n)).otherwise(within)
+    rated = shoppers.join(recency, "id", "left").withColumn("within_days", within.cast("int"))
+    return rated.groupBy("offer", "within_days").agg(
+        F.count(F.lit(1)).alias("shoppers"),
+        F.count_if(F.col("repeater") == "t").alias("repeaters"),
+    ).withColumn("repeat_rate", F.col("repeaters") / F.col("shoppers"))
+
+
+# Repeat rates per offer by the window of the last earlier purchase of the offered brand.
+OFFER_REPEAT_RATES_BY_RECENCY_SQL = r"""WITH last_brand AS (
+  SELECT h.shopperid, MIN(CAST(h.offerdate AS DATE) - TRY_CAST(trim(p.date) AS DATE)) AS brand_days
+  FROM offer_history h JOIN offers o ON h.offer = o.offer JOIN purchases p ON p.id = h.shopperid
+  WHERE p.brand = o.brand
+    AND regexp_full_match(trim(p.date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND TRY_CAST(trim(p.date) AS DATE) < CAST(h.offerdate AS DATE)
+  GROUP BY h.shopperid
+), rated AS (
+  SELECT h.offer, h.repeater,
+         CASE WHEN l.brand_days < 30 THEN 30 WHEN l.brand_days < 60 THEN 60 WHEN l.brand_days < 90 THEN 90 ELSE 0 END AS within_days
+  FROM offer_history h JOIN offers o ON h.offer = o.offer LEFT JOIN last_brand l ON l.shopperid = h.shopperid
+)
+SELECT offer, CAST(within_days AS INTEGER) AS within_days, COUNT(*) AS shoppers, COUNT(*) FILTER (WHERE repeater = 't') AS repeaters,
+       (COUNT(*) FILTER (WHERE repeater = 't')) / COUNT(*) AS repeat_rate
+FROM rated GROUP BY offer, within_days"""

@@ -16,6 +16,7 @@ CASES = [
     (offer_matrix.feature_matrix_csv_roundtrip, offer_matrix.OFFER_FEATURE_MATRIX_SQL, ["id", "feature"]),
     (offer_matrix.per_offer_feature_matrix, offer_matrix.PER_OFFER_FEATURE_MATRIX_SQL, ["offer", "id", "feature"]),
     (offer_matrix.offer_recency_features, offer_matrix.OFFER_RECENCY_FEATURES_SQL, ["id"]),
+    (offer_matrix.offer_repeat_rates_by_recency, offer_matrix.OFFER_REPEAT_RATES_BY_RECENCY_SQL, ["offer", "within_days"]),
     (offer_matrix.feature_coverage_report, offer_matrix.FEATURE_COVERAGE_REPORT_SQL, ["feature"]),
     (offer_matrix.feature_matrix_invariants, offer_matrix.FEATURE_MATRIX_INVARIANTS_SQL, None),
     (offer_matrix.training_matrix_export, offer_matrix.TRAINING_MATRIX_EXPORT_SQL, ["id", "feature"]),
