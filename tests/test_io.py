@@ -45,3 +45,17 @@ def test_compaction_keeps_the_multiset_of_lines(spark, scratch_dir):
     files = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(files) <= 2
     assert sorted(r.line for r in matrix_io.read_lines(spark, out).collect()) == ["a,1", "a,1", "b,2", "c,3"]
+
+
+def test_training_export_layout(spark, small_dir, scratch_dir):
+    out = os.path.join(scratch_dir, "train")
+    offer_matrix.save_training_matrix(spark, small_dir, out)
+    lines = [r.value for r in spark.read.text(out).collect()]
+    wide = offer_matrix.offer_matrix_wide(spark, small_dir)
+    assert len(lines) == wide.count()
+    ids = {r.id for r in wide.select("id").collect()}
+    for line in lines:
+        fields = line.split(",")
+        assert len(fields) == 130
+        assert int(fields[0]) in ids
+        assert fields[-1] in ("0", "1")
