@@ -38,3 +38,15 @@ def test_entity_filter_reaches_the_scan(spark, small_dir):
     text = plan_text(loads.hot_shopper_rows(spark, small_dir))
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters:")]
     assert pushed and "EqualTo(id,4613770259)" in pushed[0]
+
+
+def test_partial_aggregation_runs_before_the_shuffle(spark, small_dir):
+    import re
+
+    text = plan_text(offer_matrix.offer_matrix_wide(spark, small_dir))
+    tree = text.split("\n\n")[0].splitlines()
+    # The lowest aggregate in the tree is the first to see the joined rows.
+    lowest = [line for line in tree if "HashAggregate" in line][-1]
+    node = re.search(r"HashAggregate \((\d+)\)", lowest).group(1)
+    details = text.split(f"({node}) HashAggregate")[1].split("\n\n")[0]
+    assert "partial_count" in details and "partial_sum" in details
