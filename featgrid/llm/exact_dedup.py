@@ -9,10 +9,10 @@ it are told apart by their SHA-256 as well.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featgrid.llm.text import packed, read_table, unpacked
+from featgrid.llm.text import first_rows, read_table, row_tag
 
 #: A chunk ends at the first line or clause end after 512 characters, at 8,192 at the latest.
 CHUNK = r"(?s).{512,8192}?(?:\n|[.!?;|]\s|\z)|.{1,8192}"
@@ -55,16 +55,11 @@ def without_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     """The rows that stay, with all their columns.
 
     Only rows whose text occurs again are dropped; see :func:`equal_texts`. The
-    texts are moved once, dealt out by key, however many copies there are.
+    texts are moved once, dealt out by key and text.
     """
 
-    def tag(key: Column, digest: Column) -> Column:
-        return F.concat(digest, F.coalesce(F.concat(F.lit("="), key.cast("string")), F.lit("")))
-
-    stay = equal_texts(docs, text, key).where("kept").select(tag(F.col(key), F.col("text_sha256")).alias("tag"))
-    rows = packed(docs).withColumn("tag", tag(F.col("row").getField(key), F.sha2(F.coalesce(F.col("row").getField(text), F.lit("")), 256)))
-    first = F.row_number().over(Window.partitionBy("tag").orderBy("tag"))
-    return unpacked(rows.join(stay, "tag", "left_semi").withColumn("turn", first).where("turn = 1"))
+    stay = equal_texts(docs, text, key).where("kept").select(row_tag(F.col(key), F.col("text_sha256")).alias("tag"))
+    return first_rows(docs, stay, lambda row: row_tag(row[key], F.sha2(F.coalesce(row[text], F.lit("")), 256)))
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

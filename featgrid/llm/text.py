@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\f\r"
@@ -32,3 +33,18 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     taken = {name.lower() for name in added}
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in taken]
     return rows.select(*[F.col("row").getField(name).alias(name) for name in kept], *added)
+
+
+def row_tag(key: Column, digest: Column) -> Column:
+    """A value for a row's key and the digest of its text, also where the key is null."""
+    return F.concat_ws("=", digest.cast("string"), key.cast("string"))
+
+
+def first_rows(rows: DataFrame, tags: DataFrame, tag: Callable[[Column], Column]) -> DataFrame:
+    """One row for each of the values in the column ``tag`` of ``tags``; ``tag`` gives a row's own value.
+
+    The rows are moved once, dealt out by that value.
+    """
+    tagged = packed(rows).withColumn("tag", tag(F.col("row"))).join(tags, "tag", "left_semi")
+    turn = F.row_number().over(Window.partitionBy("tag").orderBy("tag"))
+    return unpacked(tagged.withColumn("turn", turn).where("turn = 1"))
