@@ -116,4 +116,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the rules keep."""
-    return judge(docs.withColumns({"__docs": F.struct("*")}), corpus_ratios(spark, docs, folder)).where("kept").select("__docs.*")
+    judged = judge(docs.withColumns({"__docs": F.struct("*")}), corpus_ratios(spark, docs, folder))
+    # Exploded rather than filtered: Spark would move a filter below all the steps to the verdict and repeat them there.
+    return judged.select("__docs", F.explode(F.when(F.col("kept"), F.array(F.lit(True))))).select("__docs.*")
