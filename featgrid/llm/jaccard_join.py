@@ -78,6 +78,17 @@ def keys_of(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     return own, larger, needed
 
 
+def short(keys: np.ndarray) -> bytes:
+    """The upper 48 bits of keys. The few that coincide then only cost a comparison."""
+    return keys.astype("<u8").view("uint8").reshape(-1, 8)[:, 2:].tobytes()
+
+
+def long(data: bytes) -> np.ndarray:
+    keys = np.zeros((len(data) // 6, 8), "uint8")
+    keys[:, 2:] = np.frombuffer(data, "uint8").reshape(-1, 6)
+    return keys.reshape(-1).view("<u8")
+
+
 def segment_rows(texts: DataFrame, tasks: int, width: int) -> DataFrame:
     """The segments of all texts in blocks, dealt out by key."""
 
@@ -101,7 +112,7 @@ def segment_rows(texts: DataFrame, tasks: int, width: int) -> DataFrame:
                 if len(some):
                     used, local = np.unique(all_owners[some] & (SHARED - 1), return_inverse=True)
                     flags = all_owners[some] & np.uint32(OWN | SHARED)
-                    yield group, all_keys[some].tobytes(), (local.astype("uint32") | flags).tobytes(), node[used].tobytes(), need[used].tobytes()
+                    yield group, short(all_keys[some]), (local.astype("uint32") | flags).tobytes(), node[used].tobytes(), need[used].tobytes()
             yield anywhere, b"", b"", node.tobytes(), np.array(sizes, "int64").tobytes()
 
         def table():
@@ -144,7 +155,7 @@ def shared_segments(blocks: pd.DataFrame) -> pd.DataFrame:
         if not row.keys:
             found.append(nullable_rows({"node": node, "size": need}))
             continue
-        keys.append(np.frombuffer(row.keys, "uint64"))
+        keys.append(long(row.keys))
         owners.append(np.frombuffer(row.owners, "uint32").astype("int64"))
         nodes.append(node[owners[-1] & (SHARED - 1)])
         needs.append(need[owners[-1] & (SHARED - 1)])
@@ -185,11 +196,22 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    with_b = dealt_join(pairs, sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
-    with_both = dealt_join(with_b, sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
-    common = with_both.withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
-    return common.where(OF * F.col("common") >= LIKE * (F.size("of_a") + F.size("of_b") - F.col("common"))).select("a", "b")
+    """The pairs (a, b) whose sets are similar enough.
+
+    A quarter of the universe rules out most others: there alone they differ in more
+    shingles than similar sets do in all of it. Full sets are moved for the rest only.
+    """
+
+    def with_sets(pairs: DataFrame, column: str) -> DataFrame:
+        for side in ("b", "a"):
+            own = sets.select(F.col("node").alias(side), F.col(column).alias(f"of_{side}"), F.col("size").alias(f"size_{side}"))
+            pairs = dealt_join(pairs.select("a", "b", *[name for name in pairs.columns if "of_" in name or "size_" in name]), own, side)
+        return pairs.withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+
+    differing = F.size("of_a") + F.size("of_b") - 2 * F.col("common")
+    possible = with_sets(pairs, "quarter").where((OF + LIKE) * differing <= (OF - LIKE) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+    alike = OF * F.col("common") >= LIKE * (F.col("size_a") + F.col("size_b") - F.col("common"))
+    return with_sets(possible, "shingles").where(alike).select("a", "b")
 
 
 def node(text: Column) -> Column:
@@ -239,11 +261,15 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", widt
 
 
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
+    """node, its shingles, those in the first quarter of the universe, and the size of the set."""
+
     def emit(batches):
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"].to_numpy(), "shingles": [shingle_set(words, width).view("int64") for words in word_hashes(list(batch["text"]))]})
+            sets = [shingle_set(words, width) for words in word_hashes(list(batch["text"]))]
+            quarters = [found[: np.searchsorted(found, np.uint64(1 << 62))].view("int64") for found in sets]
+            yield pd.DataFrame({"node": batch["node"].to_numpy(), "shingles": [found.view("int64") for found in sets], "quarter": quarters, "size": [len(found) for found in sets]})
 
-    return texts.select("node", "text").mapInPandas(emit, "node long, shingles array<long>")
+    return texts.select("node", "text").mapInPandas(emit, "node long, shingles array<long>, quarter array<long>, size long")
 
 
 def unconnected(members: DataFrame) -> DataFrame:
