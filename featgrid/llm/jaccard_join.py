@@ -236,10 +236,7 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", widt
     sizes = found.where("key is null").groupBy("node").agg(F.max("size").alias("size"))
     shared = found.where("key is not null").groupBy("node", "key").agg(F.max("own").alias("own"), F.max("needed").alias("needed"), F.max("cost").alias("cost"))
 
-    looked_up = shared.where("own").groupBy("node").agg(F.sort_array(F.collect_set(F.struct("cost", "key"))).alias("keys"), F.max("needed").alias("needed"))
-    looked_up = looked_up.where(F.size("keys") >= F.col("needed"))
-    budget = F.slice("keys", 1, F.size("keys") - F.greatest(F.col("needed"), F.lit(1)).cast("int") + 1)
-    asked = looked_up.select(F.explode(budget).alias("found")).select("found.key").distinct()
+    asked = asked_segments(shared.where("own")).select("key").distinct()
     members = dealt_join(shared.select("key", "node"), asked, "key")
     members = stored(dealt_join(members, sizes, "node"), "candidates")
 
@@ -249,8 +246,7 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", widt
     leaders = members.groupBy("key").agg(F.min("node").alias("a"))
     stars = dealt_join(members, leaders, "key").where("a <> node").select("a", F.col("node").alias("b")).distinct()
     links = stored(similar(stars, sets), "similar")
-    labelled = dealt_join(members, components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    links = links.union(similar(unconnected(labelled), sets))
+    links = links.union(similar(unconnected(shared, members, components(links)), sets))
     linked = components(links)
 
     rows = docs.select(F.col(key).alias("key"), node(F.col(text)).alias("node"))
@@ -272,17 +268,33 @@ def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.select("node", "text").mapInPandas(emit, "node long, shingles array<long>, quarter array<long>, size long")
 
 
-def unconnected(members: DataFrame) -> DataFrame:
-    """Pairs of texts that share a segment, could be similar by size, and are in different components."""
-    crowds = members.groupBy("key", "component").agg(F.count("*").alias("count"))
-    mixed_keys = crowds.groupBy("key").agg(F.count("*").alias("components"), F.max(F.struct("count", "component"))["component"].alias("main"))
-    mixed_keys = mixed_keys.where("components > 1").select("key", "main")
-    there = stored(dealt_join(members, mixed_keys, "key"), "unconnected")
-    few, all_of_them = there.where("component <> main").alias("few"), there.alias("every")
-    apart = F.col("few.component") != F.col("every.component")
-    fits = (OF * F.least("few.size", "every.size") >= LIKE * F.greatest("few.size", "every.size"))
-    pairs = few.join(all_of_them, (F.col("few.key") == F.col("every.key")) & apart & fits)
-    return pairs.select(F.least("few.node", "every.node").alias("a"), F.greatest("few.node", "every.node").alias("b")).distinct()
+def asked_segments(own: DataFrame) -> DataFrame:
+    """The segments (node, key) in which a text must look for partners, from the segments it shares.
+
+    Of its segments only so many can differ from a partner's; those it shares with
+    nobody count first, and the cheapest of the others make up the rest.
+    """
+    found = own.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("cost", "key"))).alias("keys"), F.greatest(F.max("needed"), F.lit(1)).cast("int").alias("needed"))
+    budget = F.slice("keys", 1, F.greatest(F.size("keys") - F.col("needed") + 1, F.lit(0)))
+    return found.select("node", F.explode(budget).alias("found")).select("node", "found.key")
+
+
+def unconnected(shared: DataFrame, members: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs that may be similar and are in different components (``known``: node, component).
+
+    A segment that only texts of one component share counts as one shared with nobody.
+    """
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return dealt_join(rows, known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    several = labelled(shared).groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+    asking = asked_segments(dealt_join(shared.where("own"), several, "key"))
+    there = stored(labelled(members), "unconnected")
+    asking = dealt_join(asking, there.select("node", "size", "component").distinct(), "node")
+    asking = asking.select("key", F.col("node").alias("a"), F.col("size").alias("most"), F.col("component").alias("other"))
+    pairs = dealt_join(there, asking, "key").where((F.col("component") != F.col("other")) & (F.col("size") <= F.col("most")) & (OF * F.col("size") >= LIKE * F.col("most")))
+    return pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
