@@ -14,6 +14,9 @@ from pyspark.sql.types import DataType, NumericType, StringType
 # Day 0 of the day numbering used by look-back keys.
 EPOCH = "2000-01-01"
 
+# What is trimmed from both ends of a value.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 # A calendar day written as yyyy-MM-dd with a four-digit year.
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -31,7 +34,7 @@ def _col(c: Column | str) -> Column:
 
 def parse_day(text: Column | str) -> Column:
     """Trimmed ``yyyy-MM-dd`` text as a DATE; NULL unless it is a real day."""
-    t = F.trim(_col(text))
+    t = F.btrim(_col(text), F.lit(WHITE_SPACE))
     return F.when(t.rlike(DAY_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
@@ -63,7 +66,7 @@ def utc_day(ts: Column | str) -> Column:
 
 def parse_decimal(text: Column | str) -> Column:
     """Trimmed decimal text as a DOUBLE; NULL for anything that is not a number."""
-    t = F.trim(_col(text))
+    t = F.btrim(_col(text), F.lit(WHITE_SPACE))
     return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
 
 
@@ -76,7 +79,7 @@ def cents_and_fine(text: Column | str) -> tuple[Column, Column]:
     an error far below the last digit. Both parts are NULL when the text is
     not a number.
     """
-    t = F.trim(_col(text))
+    t = F.btrim(_col(text), F.lit(WHITE_SPACE))
     numeric = t.rlike(DECIMAL_PATTERN)
     short = t.rlike(CENTS_PATTERN)
     sign = F.when(t.startswith("-"), F.lit(-1)).otherwise(F.lit(1))

@@ -103,11 +103,13 @@ def range_filter(column: str, low: Any = None, high: Any = None, key: KeyFn | No
 
     ``key`` maps a column to its comparable value; it is applied to the tested
     column, to literal bounds and to :func:`col_bound` columns before their
-    arithmetic. Without a key values compare as they are. With no bounds the
-    filter keeps every row.
+    arithmetic. Without a key a column with a number as bound is read as a
+    number, text included (what is not a number is outside), and other values
+    compare as they are. With no bounds the filter keeps every row.
     """
+    numeric = key is None and any(isinstance(bound, (int, float)) and not isinstance(bound, bool) for bound in (low, high))
     key = key or _identity
-    value = key(F.col(column))
+    value = F.col(column).try_cast("double") if numeric else key(F.col(column))
     parts: list[Column] = []
     texts: list[str] = []
     if low is not None:

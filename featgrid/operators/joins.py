@@ -5,7 +5,7 @@ rows); the offer history has one row per shopper and grows with the number of
 shoppers; the offer catalogue is tiny. A plain shuffle join would send every
 row of a hot shopper to one task, so:
 
-* a dimension whose row count is proven small by a bounded count is
+* a dimension whose row count is proven small by a count is
   broadcast: the join happens map-side and skew never reaches a shuffle;
 * otherwise hot keys are found on a sample, their few dimension rows are
   broadcast for those keys only, and the remaining keys use an ordinary
@@ -27,12 +27,12 @@ HOT_KEY_LIMIT = 1000
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows. A plain count: each task sends one number, not rows."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when a bounded count proves it small."""
+    """``df`` with a broadcast hint when a count proves it small."""
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 

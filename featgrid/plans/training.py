@@ -17,6 +17,8 @@ from featgrid.sources import matrix_io, tables
 
 # Number of files a merged matrix is written into by default.
 COMPACT_FILES = 16
+# A delivered line has the id, 32 features and the label.
+DELIVERED_FIELDS = 34
 
 
 def delivered_points(spark: SparkSession, base_dir: str, spread: bool = True) -> DataFrame:
@@ -26,7 +28,7 @@ def delivered_points(spark: SparkSession, base_dir: str, spread: bool = True) ->
     on a small matrix the stored splits are cheaper than many tiny tasks.
     """
     lines = tables.feature_lines(spark, base_dir)
-    return matrix_io.parse_matrix_lines(spread_narrow(lines) if spread else lines)
+    return matrix_io.parse_matrix_lines(spread_narrow(lines) if spread else lines, width=DELIVERED_FIELDS)
 
 
 def feature_lines_parse(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,19 +32,27 @@ def read_matrix_csv(spark: SparkSession, path, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).option("header", "false").option("mode", "FAILFAST").csv(path)
 
 
-def parse_matrix_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+# Plain decimal or exponent notation: casts alone also take NaN, 1d or 0x1p3.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def parse_matrix_lines(lines: DataFrame, line_col: str = "line", width: int | None = None) -> DataFrame:
     """Parse comma-separated numeric lines into ``id``, ``features`` and ``label``.
 
     Blank lines are skipped. The first field is the id, the last the label and
     the fields between are the features. A field that is not a number raises,
     whatever the session's ANSI setting, so a malformed line fails the job
-    instead of being dropped.
+    instead of being dropped. So does a line without exactly ``width`` fields,
+    or without any feature where no width is given.
     """
-    fields = F.split(F.col(line_col), ",")
+    split = F.split(F.col(line_col), ",")
+    complete = F.size(split) == width if width else F.size(split) >= 3
+    fields = F.when(complete, split).otherwise(F.raise_error(F.concat(F.lit("wrong number of fields in matrix line: "), F.col(line_col))))
     n = F.size(fields)
 
     def number(x):
-        return F.coalesce(F.trim(x).try_cast("double"), F.raise_error(F.concat(F.lit("not a number in matrix line: "), x)))
+        plain = F.when(F.trim(x).rlike(NUMBER), F.trim(x).try_cast("double"))
+        return F.coalesce(plain, F.raise_error(F.concat(F.lit("not a number in matrix line: "), x)))
 
     values = F.transform(fields, number)
     first = F.trim(fields.getItem(0))

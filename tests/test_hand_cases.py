@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import types as T
 
 from featgrid import FeatureSpec, equal, extract, lookback
+from featgrid.operators.filters import range_filter
 from featgrid.operators.joins import join_history
 
 TRANSACTIONS = [
@@ -147,3 +148,10 @@ def test_many_filters_fall_back_to_boolean_flags(spark):
     for ident in range(5):
         mine = [q for i, q in rows if i == ident]
         assert got[ident] == tuple(sum(1 for q in mine if q > b) for b in bounds) + (len(mine),)
+
+
+def test_range_with_number_bounds_reads_text_as_numbers(spark):
+    # Made-up amounts as delivered text.
+    rows = spark.createDataFrame([("9.5",), ("10",), ("4",), ("n/a",), (None,)], "amount string")
+    kept = rows.where(range_filter("amount", low=5, high=10).column)
+    assert [row.amount for row in kept.collect()] == ["9.5"]

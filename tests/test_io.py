@@ -38,6 +38,18 @@ def test_parse_fails_on_a_bad_field(spark):
         matrix_io.parse_matrix_lines(lines).collect()
 
 
+@pytest.mark.parametrize("line", ["7,NaN,1", "7,Infinity,1", "7,1d,1", "7,0x1p3,1", "7,,1"])
+def test_parse_takes_plain_numbers_only(spark, line):
+    with pytest.raises(Exception, match="not a number"):
+        matrix_io.parse_matrix_lines(spark.createDataFrame([Row(line=line)])).collect()
+
+
+@pytest.mark.parametrize(("line", "width"), [("7,1", None), ("7,1,2,1", 5), ("7,1,2,3,4,1", 5)])
+def test_parse_fails_on_a_line_of_another_width(spark, line, width):
+    with pytest.raises(Exception, match="wrong number of fields"):
+        matrix_io.parse_matrix_lines(spark.createDataFrame([Row(line=line)]), width=width).collect()
+
+
 def test_compaction_keeps_the_multiset_of_lines(spark, scratch_dir):
     lines = spark.createDataFrame([Row(line=v) for v in ["a,1", "", "b,2", "a,1", "c,3"]])
     out = os.path.join(scratch_dir, "c")

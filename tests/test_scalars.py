@@ -17,6 +17,11 @@ def test_day_numbers(spark):
     assert values(spark, texts, scalars.text_day_number) == [4748, 4749, 5539, None, None, None, None, None, None, None, None]
 
 
+def test_any_white_space_is_trimmed(spark):
+    assert values(spark, ["\t2013-01-01\n"], scalars.text_day_number) == [4749]
+    assert values(spark, ["\t9.5 \r"], scalars.parse_decimal) == [9.5]
+
+
 def test_week_numbers(spark):
     assert values(spark, ["2000-01-07", "2000-01-08", "2013-01-01"], scalars.text_week_number) == [0, 1, 678]
 
