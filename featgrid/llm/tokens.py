@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
+#: Texts are split into words together up to about so many characters.
+BLOCK_CHARS = 1 << 21
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,7 +37,17 @@ class WordTokenizer:
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The ids of each text, as unsigned 16-bit integers."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        found, held, size = [], [], 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size > BLOCK_CHARS:
+                found += self.encode_block(held)
+                held, size = [], 0
+        return found + self.encode_block(held)
+
+    def encode_block(self, texts: list[str]) -> list[np.ndarray]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
         fresh = list(set().union(*split).difference(self.known))
@@ -43,7 +55,7 @@ class WordTokenizer:
             some = fresh[at : at + 50_000]
             found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             self.known.update((word, np.array(word_ids.ids, "<u2").tobytes()) for word, word_ids in zip(some, found, strict=True))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, found)), "<u2") for found in split]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u2") for words in split]
 
 
 @lru_cache(maxsize=2)
