@@ -10,7 +10,8 @@ suffix has an equal prefix elsewhere. Suffixes are not sorted one by one:
    them front-coded, and loser trees merge the runs (:mod:`featgrid.llm.suffix_merge`).
    A stretch that an earlier run has too is repeated as a whole.
 3. Where an anchor stands in different stretches, the strings of each stretch's first
-   occurrence are sorted and merged one by one in the same way.
+   occurrence are compared one by one: those whose hash occurs again are sorted and
+   merged in the same way.
 
 A run sends a string once, however often it has it, so that no passage is too common
 for one task. Only strings move between tasks, and answers of a byte for each.
@@ -39,7 +40,8 @@ WIDTH = 100
 GRAM = 32
 #: Documents are sorted in runs of about so many bytes. Runs exchange blocks pairwise, so larger corpora want larger runs.
 RUN_BYTES = 1 << 24
-PIECE = 1 << 20
+#: Bytes hashed together, few enough for a processor's cache.
+PIECE = 1 << 16
 ASKED = "part long, run long, data binary"
 ANSWERED = "run long, part long, data binary"
 SPANS = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -72,6 +74,9 @@ def gram_hashes(data: np.ndarray, widths: tuple[int, ...]) -> list[np.ndarray]:
 def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """First and last start of each stretch of strings with the same anchor, the anchor's hash, and a hash of the stretch."""
     found = []
+    # A string that starts less than its width before the end of a text would leave it.
+    crossing = np.bincount(np.maximum(ends - WIDTH + 1, 0), minlength=len(data) + 1).astype("i4")
+    crossing = np.cumsum(crossing - np.bincount(ends, minlength=len(data) + 1).astype("i4"), dtype="i4")
     for at in range(0, max(0, len(data) - WIDTH + 1), PIECE):
         piece = data[at : at + PIECE + WIDTH - 1]
         grams, halves = gram_hashes(piece, (GRAM, 64))
@@ -81,9 +86,8 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
             least, width = np.minimum(least[:-width], least[width:]), 2 * width
         least = np.minimum(least[: len(least) - (span - width)], least[span - width :]) if span > width else least
         anchor = (least & np.uint64(0xFFFFFFFF)).astype("i8")
-        start = np.arange(len(anchor))
-        inside = start + at + WIDTH <= ends[np.searchsorted(ends, start + at, side="right")]
-        start, anchor = start[inside], anchor[inside]
+        start = np.flatnonzero(crossing[at : at + len(anchor)] == 0)
+        anchor = anchor[start]
         if len(start):
             new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
             low, high, anchor = start[new], start[np.append(new[1:], len(start)) - 1], anchor[new]
@@ -95,6 +99,18 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(part) for part in zip(*found, strict=True)) if found else (*np.zeros((2, 0), "i8"), *np.zeros((2, 0), "u8"))
 
 
+def string_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the string at each of the ascending places."""
+    found = [np.zeros(0, "u8")]
+    for at in range(0, len(data), PIECE):
+        some = starts[slice(*np.searchsorted(starts, (at, at + PIECE)))] - at
+        if len(some):
+            (halves,) = gram_hashes(data[at : at + PIECE + WIDTH - 1], (64,))
+            mixed = (halves[some] ^ halves[some + WIDTH - 64] >> np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+            found.append(mixed ^ mixed >> np.uint64(32))
+    return np.concatenate(found)
+
+
 def write_runs(docs: DataFrame, folder: str, run_bytes: int) -> DataFrame:
     """Write the texts in order of their ids, in runs numbered in that order; returns the numbers."""
 
@@ -146,8 +162,28 @@ def sorted_blocks(strings: list[bytes], n_parts: int) -> tuple[np.ndarray, list[
     return np.array(order, "i8"), sent
 
 
-def compare_anchors(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each anchor: 1 if other runs have it, plus 2 if it stands in different stretches."""
+def hash_blocks(hashes: np.ndarray, values: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, bytes]]]:
+    """Send each hash once, with its least and greatest value: the order of the hashes, how often each occurs, and the blocks."""
+    part = (hashes >> np.uint64(32)) % np.uint64(n_parts)
+    order = np.lexsort((hashes, part))
+    hashes, values, part = hashes[order], values[order], part[order].astype("i8")
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+    size = np.diff(np.append(first, len(hashes)))
+    if not len(first):
+        return order, size, []
+    least, most, hashes, part = np.minimum.reduceat(values, first), np.maximum.reduceat(values, first), hashes[first], part[first]
+    cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+    sent = [(int(part[a]), hashes[a:b].astype("<u4").tobytes() + least[a:b].tobytes() + (least ^ most)[a:b].tobytes()) for a, b in zip(cuts, cuts[1:], strict=False)]
+    return order, size, [(number, zstandard.compress(data, 1)) for number, data in sent]
+
+
+def occurrences(rows: pd.DataFrame, size: np.ndarray) -> np.ndarray:
+    """For each hash in the order of :func:`hash_blocks`: 1 if it occurs again, plus 2 if with another value."""
+    return np.repeat(answers(rows) | (size > 1), size)
+
+
+def compare_hashes(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each hash: 1 if other runs have it, plus 2 if it has different values."""
     held = [np.frombuffer(zstandard.decompress(data), "u1") if data else np.zeros(0, "u1") for data in rows["data"]]
     counts = [len(data) // 20 for data in held]
     anchor = np.concatenate([data[: 4 * n].view("<u4") for data, n in zip(held, counts, strict=True)])
@@ -188,22 +224,13 @@ def repeated_passages(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
     def ask_anchors(run: int, _: pd.DataFrame) -> pd.DataFrame:
         text = load(f"{folder}/{run}")
         low, high, anchor, whole = stretches(text["data"], text["ends"])
-        part = (anchor >> np.uint64(32)) % np.uint64(n_parts)
-        order = np.lexsort((anchor, part))
-        anchor, whole, part = anchor[order], whole[order], part[order].astype("i8")
-        first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)])
-        size = np.diff(np.append(first, len(anchor)))
+        order, size, sent = hash_blocks(anchor, whole, n_parts)
         save(f"{folder}/{run}-stretches", low=low[order].astype("u4"), more=(high - low)[order].astype("u1"), size=size.astype("u4"))
-        if not len(first):
-            return blocks(run, [])
-        least, most, anchor, part = np.minimum.reduceat(whole, first), np.maximum.reduceat(whole, first), anchor[first], part[first]
-        cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-        sent = [(int(part[a]), anchor[a:b].astype("<u4").tobytes() + least[a:b].tobytes() + (least ^ most)[a:b].tobytes()) for a, b in zip(cuts, cuts[1:], strict=False)]
-        return blocks(run, [(number, zstandard.compress(data, 1)) for number, data in sent])
+        return blocks(run, sent)
 
     def ask_stretches(run: int, rows: pd.DataFrame) -> pd.DataFrame:
         data, known = load(f"{folder}/{run}")["data"].tobytes(), load(f"{folder}/{run}-stretches")
-        code = np.repeat(answers(rows), known["size"]) | (np.repeat(known["size"], known["size"]) > 1)
+        code = occurrences(rows, known["size"])
         low, more, code = (part[code > 0] for part in (known["low"].astype("i8"), known["more"], code))
         order = np.argsort(low)
         low, high, mixed = low[order], low[order] + more[order], code[order] > 1
@@ -214,18 +241,25 @@ def repeated_passages(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
         save(f"{folder}/{run}-repeated", low=low[again], high=high[again], own_low=low[own], own_high=high[own], mixed=mixed[own])
         return blocks(run, parts)
 
-    def ask_strings(run: int, rows: pd.DataFrame) -> pd.DataFrame:
-        data, known = load(f"{folder}/{run}")["data"].tobytes(), load(f"{folder}/{run}-repeated")
+    def ask_hashes(run: int, rows: pd.DataFrame) -> pd.DataFrame:
+        data, known = load(f"{folder}/{run}")["data"], load(f"{folder}/{run}-repeated")
         earlier = answers(rows) > 0
-        open_ = known["mixed"] & ~earlier
-        order = np.argsort(known["own_low"][open_])
+        low, high = (known[side][known["mixed"] & ~earlier] for side in ("own_low", "own_high"))
+        count = high - low + 1
+        starts = np.sort(np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum()))
+        order, size, sent = hash_blocks(string_hashes(data, starts), np.zeros(len(starts), "u8"), n_parts)
+        low, high = (np.append(known[side], known[f"own_{side}"][earlier]) for side in ("low", "high"))
+        save(f"{folder}/{run}-hashes", low=low, high=high, starts=starts[order].astype("u4"), size=size.astype("u4"))
+        return blocks(run, sent)
+
+    def ask_strings(run: int, rows: pd.DataFrame) -> pd.DataFrame:
+        data, known = load(f"{folder}/{run}")["data"].tobytes(), load(f"{folder}/{run}-hashes")
+        starts = np.sort(known["starts"][occurrences(rows, known["size"]) > 0]).astype("i8")
         first: dict[bytes, int] = {}
-        again = []
-        for a, b in zip(known["own_low"][open_][order].tolist(), known["own_high"][open_][order].tolist(), strict=True):
-            again += [at for at in range(a, b + 1) if first.setdefault(data[at : at + WIDTH], at) != at]
+        again = np.array([first.setdefault(data[at : at + WIDTH], at) != at for at in starts.tolist()], bool)
         sent, parts = sorted_blocks(list(first), n_parts)
-        low, high = (np.concatenate([known[side], known[f"own_{side}"][earlier], np.array(again, "i8")]) for side in ("low", "high"))
-        save(f"{folder}/{run}-strings", low=low, high=high, own=np.fromiter(first.values(), "i8", len(first))[sent])
+        low, high = (np.append(known[side], starts[again]) for side in ("low", "high"))
+        save(f"{folder}/{run}-strings", low=low, high=high, own=starts[~again][sent])
         return blocks(run, parts)
 
     def remove(run: int, rows: pd.DataFrame) -> pd.DataFrame:
@@ -246,9 +280,10 @@ def repeated_passages(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
     def each_part(rows: DataFrame, compare: Callable) -> DataFrame:
         return rows.repartition(n_parts, "part").groupBy("part").applyInPandas(compare, ANSWERED)
 
-    shared = each_part(each_run(runs, ask_anchors, ASKED), compare_anchors)
+    shared = each_part(each_run(runs, ask_anchors, ASKED), compare_hashes)
     repeated = each_part(each_run(shared, ask_stretches, ASKED), compare_strings)
-    return each_run(each_part(each_run(repeated, ask_strings, ASKED), compare_strings), remove, SPANS)
+    hashed = each_part(each_run(repeated, ask_hashes, ASKED), compare_hashes)
+    return each_run(each_part(each_run(hashed, ask_strings, ASKED), compare_strings), remove, SPANS)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
