@@ -29,9 +29,9 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from featgrid.llm.files import opened, stored, write_file
-from featgrid.llm.packing import nullable
 from featgrid.llm.suffix_merge import decoded, front_coded, merge
 from featgrid.llm.text import read_table
 from featgrid.session import fresh_dir
@@ -111,6 +111,13 @@ def string_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
+@F.pandas_udf(BinaryType())
+def compressed(text: pd.Series) -> pd.Series:
+    """Texts as they move to their runs: Spark's own compression of shuffled rows hardly shrinks them."""
+    squeeze = zstandard.ZstdCompressor(level=3).compress
+    return text.map(lambda one: squeeze(one.encode()))
+
+
 def write_runs(docs: DataFrame, folder: str, run_bytes: int) -> DataFrame:
     """Write the texts in order of their ids, in runs numbered in that order; returns the numbers."""
 
@@ -123,10 +130,10 @@ def write_runs(docs: DataFrame, folder: str, run_bytes: int) -> DataFrame:
             save(f"{folder}/{run}", data=np.frombuffer(b"".join(texts), "u1"), ends=ends, known=known, ids=np.array([doc_id or 0 for doc_id in ids], "i8"))
             return pd.DataFrame({"run": [run]})
 
-        for batch in nullable(batches):
+        for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids.append(doc_id)
-                texts.append((text or "").encode())
+                ids.append(None if pd.isna(doc_id) else int(doc_id))
+                texts.append(zstandard.decompress(text))
                 size += len(texts[-1])
                 if size >= run_bytes:
                     yield finish()
@@ -134,9 +141,11 @@ def write_runs(docs: DataFrame, folder: str, run_bytes: int) -> DataFrame:
         if ids:
             yield finish()
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    return stored(texts.repartitionByRange(*order).sortWithinPartitions(*order, "text").mapInPandas(write, "run long"), "repeat-runs")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("hash"), compressed(text).alias("text"))
+    order = [F.col("doc_id").asc_nulls_last(), "hash"]
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order, "text").select("doc_id", "text")
+    return stored(ordered.mapInPandas(write, "run long"), "repeat-runs")
 
 
 def blocks(run: int, parts: list[tuple[int, bytes]]) -> pd.DataFrame:
@@ -214,7 +223,7 @@ def repeated_passages(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
     Returns doc_id, n_bytes, spans (the removed runs of bytes) and kept (what remains,
     in UTF-8 but for characters that were cut). Earlier is in a document with a smaller
     id, or further to the front of the same one; null ids come last, and rows with
-    equal ids are ordered by text. Null texts are empty. Other columns are ignored. An
+    equal ids are ordered by a hash of their text. Null texts are empty. Other columns are ignored. An
     empty table gives an empty one.
     """
     folder = fresh_dir(docs.sparkSession, "repeats")
