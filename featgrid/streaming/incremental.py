@@ -13,7 +13,8 @@ Applying a batch:
    between steps) is left as it is, so nothing is counted twice;
 3. rewrite the same buckets of the stored matrix from the new partials, so
    every changed shopper's row is replaced by id;
-4. record the batch's days as committed.
+4. record the batch's days as committed. They were recorded as started before
+   step 2, so a run after a stop repeats the same batch, whatever has come since.
 
 A rerun skips committed days, so rerunning a committed batch changes
 nothing, and a restart resumes after the last committed day. Reads and
@@ -51,19 +52,20 @@ def load_days(purchases: DataFrame) -> list[dt.date]:
     return [r[0] for r in days.collect()]
 
 
-def committed_days(spark: SparkSession, store_dir: str) -> set[dt.date]:
+def committed_days(spark: SparkSession, store_dir: str, marks: str = "commits") -> set[dt.date]:
+    """The days marked as committed, or as started with ``marks="starts"``."""
     try:
-        return {r[0] for r in spark.read.parquet(os.path.join(store_dir, "commits")).select(DAY).collect()}
+        return {r[0] for r in spark.read.parquet(os.path.join(store_dir, marks)).select(DAY).collect()}
     except AnalysisException:
         return set()
 
 
-def _commit(spark: SparkSession, store_dir: str, days: list[dt.date]) -> None:
-    schema = T.StructType([T.StructField(DAY, T.DateType(), False), T.StructField("committed_at", T.TimestampType(), False)])
+def _mark(spark: SparkSession, store_dir: str, marks: str, days: list[dt.date]) -> None:
+    schema = T.StructType([T.StructField(DAY, T.DateType(), False), T.StructField("marked_at", T.TimestampType(), False)])
     now = dt.datetime.now(dt.timezone.utc)
-    marks = spark.createDataFrame([(d, now) for d in days], schema)
-    marks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(
-        os.path.join(store_dir, "commits")
+    rows = spark.createDataFrame([(d, now) for d in days], schema)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(
+        os.path.join(store_dir, marks)
     )
 
 
@@ -89,8 +91,9 @@ def apply_batch(
     purchases = tables.purchases(spark, base_dir)
     loaded = purchases.where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end)))
     joined = loaded.join(history, loaded["id"] == history["shopperid"], "inner")
+    _mark(spark, store_dir, "starts", days)
     fold_partials(spark, store_dir, joined, spec, max(days), buckets)
-    _commit(spark, store_dir, days)
+    _mark(spark, store_dir, "commits", days)
 
 
 def fold_partials(spark: SparkSession, store_dir: str, joined: DataFrame, spec, stamp, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -132,12 +135,19 @@ def merge_daily_batches(
     until: dt.date | None = None,
     group_days: int = 1,
 ) -> DataFrame:
-    """Apply every pending load day up to ``until`` in day order; return the stored matrix (wide)."""
+    """Apply every pending load day up to ``until`` in day order; return the stored matrix (wide).
+
+    A batch that an earlier run started and did not commit is finished first, with the
+    same days, so that shoppers it already reached are recognised by their stamp.
+    """
+    history = _offered(spark, base_dir)
+    unfinished = sorted(committed_days(spark, store_dir, "starts") - committed_days(spark, store_dir))
+    if unfinished:
+        apply_batch(spark, base_dir, store_dir, unfinished, history)
     done = committed_days(spark, store_dir)
     days = load_days(tables.purchases(spark, base_dir))
     last_done = max(done) if done else None
     pending = [d for d in days if (last_done is None or d > last_done) and (until is None or d <= until)]
-    history = _offered(spark, base_dir)
     for i in range(0, len(pending), group_days):
         apply_batch(spark, base_dir, store_dir, pending[i : i + group_days], history)
     return read_store(spark, os.path.join(store_dir, "matrix"))

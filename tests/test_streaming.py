@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from featgrid.plans import offer_matrix
@@ -75,3 +76,27 @@ def test_daily_merge_state_after_a_day(spark, small_dir, scratch_dir):
 
     want = to_long(extract(join_history(loaded, tables.offer_history(spark, small_dir), ["offerdate"]), offer_matrix.offer_spec()), ["id"])
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_daily_merge_stopped_before_the_commit_counts_nothing_twice(spark, small_dir, scratch_dir, monkeypatch):
+    store = os.path.join(scratch_dir, "merge")
+    days = incremental.load_days(tables.purchases(spark, small_dir))
+    mark = incremental._mark
+
+    def stop_at_commit(spark, store_dir, marks, marked):
+        if marks == "commits":
+            raise InterruptedError
+        mark(spark, store_dir, marks, marked)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(incremental, "_mark", stop_at_commit)
+        with pytest.raises(InterruptedError):
+            incremental.merge_daily_batches(spark, small_dir, store, until=days[39], group_days=40)
+    assert incremental.committed_days(spark, store) == set()
+    incremental.merge_daily_batches(spark, small_dir, store, group_days=len(days))
+    assert incremental.committed_days(spark, store) == set(days)
+    got = incremental.stored_matrix_long(spark, store)
+    want = offer_matrix.to_long(offer_matrix.offer_matrix_wide(spark, small_dir), ["id"])
+    diff = got.join(want.withColumnRenamed("value", "want"), ["id", "feature"], "full_outer")
+    close = F.abs(F.col("value") - F.col("want")) <= 1e-9 * F.greatest(F.lit(1.0), F.abs("want"))
+    assert diff.where(~F.coalesce(close, F.lit(False))).count() == 0
