@@ -85,13 +85,15 @@ def mix_sources(docs: DataFrame, size: Column, source: str = "source", key: str
     used = F.filter(starts_of_copies, lambda at: at < quota)
     mixed = placed.select(
         "row",
+        "place",
         "size",
         "source_size",
         "target",
         F.aggregate(used, F.lit(0).cast("long"), lambda total, at: total + F.least(F.col("size"), quota - at)).alias("taken"),
         F.transform(used, lambda at: position(at / F.col("target"), F.col("tilt"))).alias("positions"),
     )
-    mixed = mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+    # Documents left out have no position; their places keep them from being one range.
+    mixed = mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "place")
     return unpacked(mixed, "size", "source_size", "target", "taken", "positions").drop("__size")
 
 
