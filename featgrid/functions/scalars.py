@@ -25,7 +25,7 @@ DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 
 # Decimal text that converts to whole cents exactly through a double:
 # at most two fraction digits and few enough integer digits.
-CENTS_PATTERN = r"^-?[0-9]{1,13}(\.[0-9]{1,2})?$"
+CENTS_PATTERN = r"^-?[0-9]{1,12}(\.[0-9]{1,2})?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -76,8 +76,9 @@ def cents_and_fine(text: Column | str) -> tuple[Column, Column]:
     Sums of money must not depend on row order. Summing the cents as integers
     is exact, and the part below a cent is non-zero only for the rare values
     printed with more than two fraction digits, so summing it as a double adds
-    an error far below the last digit. Both parts are NULL when the text is
-    not a number.
+    an error far below the last digit. Amounts of a trillion or more are held
+    in the second part whole, as their cents could overflow a BIGINT sum. Both
+    parts are NULL when the text is not a number.
     """
     t = F.btrim(_col(text), F.lit(WHITE_SPACE))
     numeric = t.rlike(DECIMAL_PATTERN)
@@ -86,16 +87,23 @@ def cents_and_fine(text: Column | str) -> tuple[Column, Column]:
     digits = F.regexp_replace(t, "^-", "")
     whole = F.substring_index(digits, ".", 1)
     frac = F.when(digits.contains("."), F.substring_index(digits, ".", -1)).otherwise(F.lit(""))
+    large = F.length(whole) > 12
     long_cents = F.try_add(
         F.try_multiply(whole.try_cast("long"), F.lit(100).cast("long")),
         F.rpad(F.substring(frac, 1, 2), 2, "0").try_cast("long"),
     )
-    cents = F.when(short, F.round(t.cast("double") * 100).cast("long")).when(numeric, long_cents * sign)
+    cents = F.when(short, F.round(t.cast("double") * 100).cast("long")).when(numeric & large, F.lit(0).cast("long")).when(numeric, long_cents * sign)
     below = F.when(F.length(frac) > 2, F.concat(F.lit("0.00"), F.substring(frac, 3, 1 << 20)).cast("double"))
-    fine = F.when(short, F.lit(0.0)).when(numeric, F.coalesce(below, F.lit(0.0)) * sign)
+    fine = F.when(short, F.lit(0.0)).when(numeric & large, t.cast("double")).when(numeric, F.coalesce(below, F.lit(0.0)) * sign)
     return cents, fine
 
 
+def split_cents(value: Column) -> tuple[Column, Column]:
+    """The parts of :func:`cents_and_fine` for a DOUBLE."""
+    cents = F.when(F.abs(value) < 1e12, F.round(value * 100).cast("long")).when(value.isNotNull(), F.lit(0).cast("long"))
+    return cents, value - cents / F.lit(100.0)
+
+
 def combine_cents(cents_sum: Column, fine_sum: Column) -> Column:
     """The DOUBLE value of summed cents and summed sub-cent parts."""
     return cents_sum.cast("double") / F.lit(100.0) + F.coalesce(fine_sum, F.lit(0.0))

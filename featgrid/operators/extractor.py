@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featgrid.functions.scalars import cents_and_fine, to_numeric
+from featgrid.functions.scalars import cents_and_fine, split_cents, to_numeric
 from featgrid.operators.spec import Feature, FeatureSpec, limit_from
 
 # Up to this many filters are packed as bits of one BIGINT pattern column, so
@@ -199,7 +199,7 @@ def extract(
         others = {f.function.name for f in plan.features if f.source == src.name and f.function.kind == "other"}
         if kinds & numeric_kinds or others:
             measures[f"__v{k}"] = to_numeric(raw, src.dtype)
-        if kinds & {"sum", "avg", "sumDistinct"} and src.is_text:
+        if kinds & {"sum", "avg"} and src.is_text:
             cents, fine = cents_and_fine(raw)
             measures[f"__c{k}"] = cents
             measures[f"__e{k}"] = fine
@@ -268,15 +268,11 @@ def extract(
         for f in feats:
             ck = plan.combo_key(f)
             seen.setdefault(f"__dp{tag}_{plan.combos[ck]}", F.bool_or(plan.pass_expr(ck)))
-        extra: dict[str, Column] = {}
+        part = base.where(value.isNotNull()).groupBy(*keys, value.alias(f"__dv{tag}")).agg(*[e.alias(n) for n, e in seen.items()])
         if mode == "num" and src.is_text:
-            extra[f"__dc{tag}"] = F.max(F.col(f"__c{k}"))
-            extra[f"__de{tag}"] = F.max(F.col(f"__e{k}"))
-        parts.append(
-            base.where(value.isNotNull())
-            .groupBy(*keys, value.alias(f"__dv{tag}"))
-            .agg(*[e.alias(n) for n, e in {**seen, **extra}.items()])
-        )
+            cents, fine = split_cents(F.col(f"__dv{tag}"))
+            part = part.withColumns({f"__dc{tag}": cents, f"__de{tag}": fine})
+        parts.append(part)
 
     # Stage 4: rows for functions that must see every value.
     if other:

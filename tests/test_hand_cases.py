@@ -155,3 +155,13 @@ def test_range_with_number_bounds_reads_text_as_numbers(spark):
     rows = spark.createDataFrame([("9.5",), ("10",), ("4",), ("n/a",), (None,)], "amount string")
     kept = rows.where(range_filter("amount", low=5, high=10).column)
     assert [row.amount for row in kept.collect()] == ["9.5"]
+
+
+def test_sums_keep_amounts_of_any_size(spark):
+    rows = [(1, "100000000000000000000"), (1, "1"), (2, "2.5"), (2, "2.49999999999999999999"), (3, "0.10"), (3, "0.2"), (3, "0.1")]
+    df = spark.createDataFrame(rows, "id long, amount string")
+    spec = FeatureSpec().with_feature("amount", functions=["sum", "avg", "max", "sumDistinct"])
+    found = {r[0]: tuple(r[1:]) for r in extract(df, spec).collect()}
+    assert found[1] == (1e20, 5e19, 1e20, 1e20)
+    assert found[2] == (5.0, 2.5, 2.5, 2.5)
+    assert found[3] == pytest.approx((0.4, 0.4 / 3, 0.2, 0.3))
