@@ -167,6 +167,27 @@ def test_licence_notices(spark):
     assert [(row["doc_id"], row["license"], row["dice"]) for row in found] == [(1, "MIT", 1.0)]
 
 
+def test_licences_inside_other_text(spark):
+    full = dict(licenses.full_texts())
+    header = dict(licenses.NOTICES[::-1])["GPL-2.0"].replace("or modify", "or\n# modify").replace("published by", "published\n# by")
+    # Made-up documents around real licence texts.
+    texts = {
+        1: ("Copyright (c) 2020 Some One\n\n" + full["MIT"] + "\nint main() {}", {"MIT": 1}),
+        2: ("# A tool.\n# " + header + "\nimport os", {"GPL-2.0": 1}),
+        3: ("A small tool. Released under the MIT License. Have fun with it.", {"MIT": 1}),
+        4: ("Released under the MIT License. Licensed under the Apache License, Version 2.0. Released under the MIT License.", {"MIT": 2, "Apache-2.0": 1}),
+        5: ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", {"CC-BY-SA-4.0": 1}),
+        6: ("Licensed under CC BY-NC\nby the authors", {"CC-BY-NC-4.0": 1}),
+        7: ("Licensed under the Apache License, Version 1.1 and no other", {}),
+    }
+    texts |= {10 + i: ("Preface of the work.\n\n" + text + "\n\nThe end of it.", {name: 1}) for i, (name, text) in enumerate(full.items())}
+    rows = [(i, text) for i, (text, _) in texts.items()]
+    found = licenses.find_licenses(spark.createDataFrame([*rows, rows[2]], "doc_id long, text string")).collect()
+    assert all(row["dice"] >= licenses.LEAST_DICE for row in found)
+    counted = {i: {row["license"]: row["n_notices"] for row in found if row["doc_id"] == i} for i in texts}
+    assert counted == {i: expected if i != 3 else {"MIT": 2} for i, (_, expected) in texts.items()}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     definition = tokenizer_file("word_bpe_49k.json")
