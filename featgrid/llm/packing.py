@@ -191,5 +191,5 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents packed into training sequences."""
-    return packed_pieces(docs, tokenizer_file(VOCABULARY))
+    """The documents packed into training sequences, with the token ids of each piece."""
+    return pack(docs, tokenizer_file(VOCABULARY))

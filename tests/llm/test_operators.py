@@ -207,3 +207,13 @@ def test_packed_pieces_cover_each_text(docs):
         ids = np.array([*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 1], "<u4")
         pieces = sorted((piece["piece"], piece["length"], piece["ids_crc32"]) for piece in found if piece["doc_id"] == row["doc_id"])
         assert pieces == [(i, len(part), zlib.crc32(part.tobytes())) for i, part in enumerate(ids[at : at + 4096] for at in range(0, len(ids), 4096))]
+
+
+def test_packing_stage_returns_token_ids(spark, docs):
+    tokenizer = Tokenizer.from_str(tokenizer_file("word_bpe_49k.json"))
+    some = docs.where("doc_id < 20")
+    found = packing.packing_stage(spark, some, "").collect()
+    for row in some.collect():
+        pieces = sorted((piece["piece"], bytes(piece["ids"])) for piece in found if piece["doc_id"] == row["doc_id"])
+        ids = np.frombuffer(b"".join(part for _, part in pieces), "<u4").tolist()
+        assert ids == [*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 1]
