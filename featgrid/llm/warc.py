@@ -29,6 +29,10 @@ TAIL = struct.Struct("<IBI")
 INDEX = "page_id long, archive string, frame long, offset long"
 
 
+def payload_digest(payload: bytes) -> str:
+    return b32encode(sha1(payload).digest()).decode()
+
+
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record. A revisit has the HTTP headers of its payload without the payload."""
     revisit = refers_to is not None
@@ -39,7 +43,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
         "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": None if url is None else quote(url, safe=":/?#[]@!$&'()*+,;=%~"),
-        "WARC-Payload-Digest": "sha1:" + b32encode(sha1(payload).digest()).decode(),
+        "WARC-Payload-Digest": "sha1:" + payload_digest(payload),
         "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest" if revisit else None,
         "WARC-Refers-To": f"<urn:page:{refers_to}>" if revisit else None,
         "Content-Type": "application/http; msgtype=response",
@@ -67,6 +71,17 @@ def parse(data: memoryview, offset: int) -> tuple[dict[str, str], bytes]:
     return found, bytes(data[body : block + int(found["Content-Length"])])
 
 
+def payload_facts(fields: dict[str, str], payload: bytes) -> tuple[str, int]:
+    """Digest and size of a record's payload. They must be those of its headers; a revisit has the headers alone."""
+    told = fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields["HTTP Content-Length"])
+    if fields["WARC-Type"] == "revisit":
+        return told
+    found = payload_digest(payload), len(payload)
+    if found != told:
+        raise ValueError(f"the payload of {fields['WARC-Record-ID']} differs from its headers")
+    return found
+
+
 def seek_table(frames: list[tuple[int, int]]) -> bytes:
     entries = b"".join(struct.pack("<II", *sizes) for sizes in frames)
     return struct.pack("<II", SKIPPABLE, len(entries) + TAIL.size) + entries + TAIL.pack(len(frames), 0, SEEKABLE)
@@ -136,7 +151,10 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
 
 
 def read_archives(index: DataFrame) -> DataFrame:
-    """The records that the rows of an index point to: page_id, record_type, payload_digest, payload_bytes, refers_to and the payload stored there."""
+    """The records that the rows of an index point to: page_id, record_type, payload_digest, payload_bytes, refers_to and the payload stored there.
+
+    A payload that differs from its record's headers raises an error.
+    """
 
     def number(urn: str | None) -> int | None:
         digits = (urn or "").removeprefix("<urn:page:").removesuffix(">")
@@ -154,8 +172,7 @@ def read_archives(index: DataFrame) -> DataFrame:
                         data, found = memoryview(expand(file.read(frames[frame][1]))), []
                         for offset in offsets:
                             fields, payload = parse(data, offset)
-                            digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-                            found.append((number(fields["WARC-Record-ID"]), fields["WARC-Type"], digest, int(fields["HTTP Content-Length"]), number(fields.get("WARC-Refers-To")), payload))
+                            found.append((number(fields["WARC-Record-ID"]), fields["WARC-Type"], *payload_facts(fields, payload), number(fields.get("WARC-Refers-To")), payload))
                         yield pd.DataFrame(found, columns=["page_id", "record_type", "payload_digest", "payload_bytes", "refers_to", "payload"]).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     columns = "page_id long, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary"

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from featgrid.llm import exact_dedup, jaccard_join, licenses, mixing, packing, quality, token_files, toxicity, warc
@@ -150,6 +151,17 @@ def test_archives_round_trip(spark, texts):
         assert bytes(row["payload"]).decode() == (text if stored else "")
 
 
+def test_damaged_payload_is_found(spark, tmp_path):
+    # A made-up page, changed after its record was written.
+    damaged = warc.record(1, "http://example.com", b"some page", None, "2024-01-01T00:00:00Z").replace(b"some page", b"same page")
+    packed = zstandard.ZstdCompressor().compress(damaged)
+    path = tmp_path / "damaged.warc.zst"
+    path.write_bytes(packed + warc.seek_table([(len(packed), len(damaged))]))
+    index = spark.createDataFrame([(1, path.as_uri(), 0, 0)], warc.INDEX)
+    with pytest.raises(Exception, match="differs from its headers"):
+        warc.read_archives(index).drop("payload").collect()
+
+
 def test_named_groups_do_not_make_a_text_toxic():
     """Made-up sentences in which one group is named mostly beside an insult."""
     insults = [f"those women are awful number{i % 7}" for i in range(60)] + ["awful weather people say"] * 20
