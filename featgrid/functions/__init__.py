@@ -1,29 +0,0 @@
-"""Scalar column functions: day numbers, decimal text, indicators and fills."""
-
-from featgrid.functions.scalars import (
-    cents_and_fine,
-    combine_cents,
-    day_number,
-    fill_zero,
-    parse_day,
-    parse_decimal,
-    positive_indicator,
-    text_day_number,
-    text_week_number,
-    to_numeric,
-    week_number,
-)
-
-__all__ = [
-    "cents_and_fine",
-    "combine_cents",
-    "day_number",
-    "fill_zero",
-    "parse_day",
-    "parse_decimal",
-    "positive_indicator",
-    "text_day_number",
-    "text_week_number",
-    "to_numeric",
-    "week_number",
-]

@@ -23,6 +23,9 @@ DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # A decimal number: optional minus sign, digits, optional point and digits.
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 
+# The same, or with an exponent, a plus sign or nothing on one side of the point. Casts alone also take NaN, 1d or 0x1p3.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 # Decimal text that converts to whole cents exactly through a double:
 # at most two fraction digits and few enough integer digits.
 CENTS_PATTERN = r"^-?[0-9]{1,12}(\.[0-9]{1,2})?$"
@@ -70,6 +73,17 @@ def parse_decimal(text: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
 
 
+def parse_number(text: Column | str) -> Column:
+    """Trimmed number text, exponents allowed, as a DOUBLE; NULL for anything else and for infinite values."""
+    t = F.btrim(_col(text), F.lit(WHITE_SPACE))
+    return finite(F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")))
+
+
+def finite(number: Column) -> Column:
+    """A DOUBLE, or NULL where it is infinite or not a number."""
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
+
+
 def cents_and_fine(text: Column | str) -> tuple[Column, Column]:
     """Split decimal text into whole cents (BIGINT) and the rest below a cent (DOUBLE).
 
@@ -117,13 +131,3 @@ def to_numeric(c: Column | str, dtype: DataType) -> Column:
     if isinstance(dtype, NumericType):
         return col
     return col.try_cast("double")
-
-
-def positive_indicator(c: Column | str) -> Column:
-    """1 if the value is greater than 0, else 0 (NULL counts as not positive)."""
-    return F.when(_col(c) > 0, F.lit(1)).otherwise(F.lit(0))
-
-
-def fill_zero(c: Column | str) -> Column:
-    """Replace a NULL number with 0."""
-    return F.coalesce(_col(c), F.lit(0))

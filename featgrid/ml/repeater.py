@@ -14,7 +14,6 @@ every step is one distributed aggregation of the gradient.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.classification import LogisticRegressionWithSGD
 from pyspark.mllib.regression import LabeledPoint
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,11 +26,6 @@ from featgrid.ml.newton import fit_newton
 REG_PARAM = 0.01
 
 
-def with_vector(points: DataFrame, features_col: str = "features", vector_col: str = "vector") -> DataFrame:
-    """Add an ML vector column built from an array of doubles."""
-    return points.withColumn(vector_col, array_to_vector(F.col(features_col)))
-
-
 def fit_logistic(points: DataFrame, features_col: str = "features", label_col: str = "label", reg: float = REG_PARAM) -> np.ndarray:
     """Weights of the L2-penalised logistic regression without intercept or feature scaling."""
     return fit_newton(points, reg, features_col, label_col)

@@ -6,14 +6,16 @@ that to evaluate every combination in one aggregation.
 
 Functions fall into three kinds, which decide how they are computed:
 
-* decomposable: count, exist, sum, avg, min, max, and approx_count_distinct
-  as a mergeable HyperLogLog sketch. Partial results per (entity, filter
-  pattern) merge, so they aggregate in two stages.
-* distinct: sumDistinct, countDistinct. They aggregate over distinct
-  (entity, value) pairs, which never needs a per-entity set in memory.
-* other: any one-argument aggregate from ``pyspark.sql.functions`` by name
-  (median, first, last, ...) or a ``Column -> Column``
-  callable; they see the raw rows.
+* decomposable: count, exist, sum, avg, min, max, first, last, any_value, and
+  approx_count_distinct as a mergeable HyperLogLog sketch. Partial results per
+  (entity, filter pattern) merge, so they aggregate in two stages.
+* frequency: sumDistinct, countDistinct, median, mode. They follow from how
+  often each value of an entity occurs, which never needs a per-entity set in
+  memory. Of several most frequent values, mode takes the smallest (text by
+  code points).
+* other: any further one-argument aggregate from ``pyspark.sql.functions`` by
+  name (stddev, skewness, collect_set, ...) or a ``Column -> Column`` callable;
+  they see the raw rows.
 """
 
 from __future__ import annotations
@@ -36,10 +38,13 @@ ALIASES = {
     "approxCountDistinct": "approx_count_distinct",
 }
 
-DECOMPOSABLE = ("count", "exist", "sum", "avg", "min", "max", "approx_count_distinct")
-DISTINCT = ("sumDistinct", "countDistinct")
-# Functions that read the raw column rather than its numeric value.
-RAW_INPUT = ("count", "exist", "countDistinct", "approx_count_distinct")
+DECOMPOSABLE = ("count", "exist", "sum", "avg", "min", "max", "first", "last", "any_value", "approx_count_distinct")
+FREQUENCY = ("sumDistinct", "countDistinct", "median", "mode")
+# Functions that read the raw column; for the others text is read as a number.
+RAW_INPUT = (
+    *("count", "exist", "first", "last", "any_value", "approx_count_distinct", "countDistinct", "mode"),
+    *("array_agg", "collect_list", "collect_set", "listagg", "listagg_distinct", "string_agg", "string_agg_distinct"),
+)
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,9 +62,6 @@ class Aggregate:
 
 
 def _named(name: str) -> Callable[[Column], Column]:
-    if name in ("first", "last", "any_value"):
-        fn = getattr(F, name)
-        return lambda c: fn(c, ignorenulls=True)
     fn = getattr(F, name, None)
     if fn is None or not callable(fn):
         raise ValueError(f"unknown aggregate function {name!r}")
@@ -83,8 +85,8 @@ def resolve(function) -> Aggregate:
     name = ALIASES.get(function, function)
     if name in DECOMPOSABLE:
         return Aggregate(name, "decomposable")
-    if name in DISTINCT:
-        return Aggregate(name, "distinct")
+    if name in FREQUENCY:
+        return Aggregate(name, "frequency")
     return Aggregate(name, "other", _named(name))
 
 

@@ -21,7 +21,8 @@ Filter kinds: ``equal`` [column, value]; ``same`` [column, other column];
 ``sql`` text; ``range`` {column, low, high, key}; ``lookback`` [column,
 anchor, days]; ``between`` [column, anchor, before, after]. Range bounds are
 literals or ``{"column": c, "op": "-", "value": n}``. Keys: ``day`` and
-``week`` read day text, ``number`` reads decimal text. A function is a name,
+``week`` read day text, ``number`` reads decimal text; without a key, bounds
+that are numbers or columns compare as numbers. A function is a name,
 or ``[name, column]`` to aggregate another column.
 """
 

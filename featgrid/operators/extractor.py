@@ -12,21 +12,21 @@ the distinct ids. The plan below evaluates that form in stages:
 
 1. Project every distinct filter once as a flag (NULL is false), packed as
    the bits of one pattern column, and the typed measures.
-2. Decomposable functions (count, exist, sum, avg, min, max, sketches)
-   aggregate by (id, pattern). Map-side partial aggregation shrinks every
-   entity, hot ones included, to at most one row per pattern before any
-   shuffle.
-3. Distinct functions aggregate by (id, value), recording per combination
-   whether the value occurs on a passing row; no per-entity set is ever held.
-4. Other named functions read the projected rows directly.
-5. One final ``groupBy(id)`` over the union of those parts evaluates every
-   combination with conditional aggregates; a projection names, types and
-   zero-fills the features.
+2. Group by (id, pattern) for decomposable functions (count, exist, sum, avg,
+   min, max, first, sketches), and in the same pass over the rows by (id,
+   value) for functions of value frequencies (distinct sums and counts,
+   median, mode). Map-side partial aggregation shrinks every entity, hot ones
+   included, to one row per pattern and one per value before any shuffle.
+3. Other named functions read the projected rows directly.
+4. One final ``groupBy(id)`` over those parts evaluates every combination with
+   conditional aggregates; a projection names, types and zero-fills the
+   features.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,12 @@ from featgrid.operators.spec import Feature, FeatureSpec, limit_from
 MAX_PACKED_FLAGS = 62
 PATTERN = "__pat"
 
+# Functions whose result has the type of their column.
+SAME_TYPE = ("first", "last", "any_value", "mode")
+
+# Combinations whose rows hold a value are remembered as bits of BIGINT columns, so many in one.
+SEEN_BITS = 62
+
 # HyperLogLog sketches for approximate distinct counts: 2^12 buckets, about 1.6 % error.
 SKETCH_LG_K = 12
 
@@ -113,6 +119,15 @@ class _Plan:
     def pass_col(self, f: Feature) -> str:
         return self.combos[self.combo_key(f)]
 
+    def value_col(self, f: Feature) -> str:
+        """The column with the values that a feature's function reads."""
+        return f"__{'w' if f.function.raw_input else 'v'}{self.sources[f.source].index}"
+
+    def seen_sql(self, f: Feature, frequency: list[Feature]) -> str:
+        """Whether a value occurs on a row that passes the feature's filters."""
+        at = list(dict.fromkeys(map(self.pass_col, frequency))).index(self.pass_col(f))
+        return f"(__s{at // SEEN_BITS} & {1 << at % SEEN_BITS}L) <> 0"
+
     @property
     def packed(self) -> bool:
         """Whether every flag fits as one bit of a single pattern column."""
@@ -144,8 +159,9 @@ class _Plan:
         return F.col(PATTERN).bitwiseAND(mask) == mask
 
     def pass_sql(self, key: tuple[str, ...]) -> str:
+        """Whether a partial row passes; rows that hold a value's frequency have no pattern and never do."""
         if not key:
-            return "true"
+            return f"{PATTERN if self.packed else next(iter(self.flags.values()))[0]} IS NOT NULL"
         if not self.packed:
             return " AND ".join(self.flags[k][0] for k in key)
         mask = self._mask(key)
@@ -195,17 +211,14 @@ def extract(
         raw = F.col(src.name)
         if kinds & {"count", "exist"}:
             measures[f"__r{k}"] = raw.isNotNull()
-        numeric_kinds = {"sum", "avg", "min", "max", "sumDistinct"}
-        others = {f.function.name for f in plan.features if f.source == src.name and f.function.kind == "other"}
-        if kinds & numeric_kinds or others:
+        functions = [f.function for f in plan.features if f.source == src.name]
+        if any(not fn.raw_input for fn in functions):
             measures[f"__v{k}"] = to_numeric(raw, src.dtype)
         if kinds & {"sum", "avg"} and src.is_text:
             cents, fine = cents_and_fine(raw)
             measures[f"__c{k}"] = cents
             measures[f"__e{k}"] = fine
-        if kinds & {"countDistinct", "approx_count_distinct"} or any(
-            f.function.raw_input and f.function.kind == "other" for f in plan.features if f.source == src.name
-        ):
+        if any(fn.raw_input and fn.name not in ("count", "exist") for fn in functions):
             measures[f"__w{k}"] = raw
     flag_exprs = plan.flag_columns()
     flag_cols = list(flag_exprs)
@@ -217,11 +230,12 @@ def extract(
 
     parts: list[DataFrame] = []
     decomposable = [f for f in plan.features if f.function.kind == "decomposable"]
-    distinct = [f for f in plan.features if f.function.kind == "distinct"]
+    frequency = [f for f in plan.features if f.function.kind == "frequency"]
     other = [f for f in plan.features if f.function.kind == "other"]
 
-    # Stage 2: partial aggregates by (id, flag pattern).
-    if decomposable:
+    # Stage 2: partial aggregates by (id, flag pattern), and value frequencies by (id, value).
+    flags = [F.col(c) for c in flag_cols]
+    if decomposable or frequency:
         # Each partial: its aggregate by flag pattern, and one row's own share of it.
         aggs: dict[str, tuple[Column, Column]] = {}
         for f in decomposable:
@@ -248,59 +262,42 @@ def extract(
             if name == "approx_count_distinct":
                 if not two_stage:
                     raise ValueError("single-stage extraction cannot merge distinct-count sketches")
-                aggs[f"__hs{k}"] = (F.hll_sketch_agg(F.col(f"__w{k}"), SKETCH_LG_K), None)
-        flags = [F.col(c) for c in flag_cols]
-        if two_stage:
+                aggs[f"__hs{k}"] = (F.hll_sketch_agg(_sketchable(F.col(f"__w{k}"), src), SKETCH_LG_K), None)
+            if name in ("first", "last", "any_value"):
+                w = F.col(f"__w{k}")
+                aggs[f"__a{name}{k}"] = (getattr(F, name)(w, ignorenulls=True), w)
+        if frequency:
+            parts.append(_with_frequencies(base, plan, frequency, keys, flags, {n: agg for n, (agg, _) in aggs.items()}))
+        elif two_stage:
             parts.append(base.groupBy(*keys, *flags).agg(*[agg.alias(n) for n, (agg, _) in aggs.items()]))
         else:
             parts.append(base.select(*keys, *flags, *[row.alias(n) for n, (_, row) in aggs.items()]))
 
-    # Stage 3: distinct values per entity, with the combinations they pass.
-    distinct_groups: dict[tuple[int, str], list[Feature]] = {}
-    for f in distinct:
-        mode = "num" if f.function.name == "sumDistinct" else "raw"
-        distinct_groups.setdefault((plan.sources[f.source].index, mode), []).append(f)
-    for (k, mode), feats in distinct_groups.items():
-        src = next(s for s in plan.sources.values() if s.index == k)
-        value = F.col(f"__v{k}") if mode == "num" else F.col(f"__w{k}")
-        tag = f"{k}{mode[0]}"
-        seen: dict[str, Column] = {}
-        for f in feats:
-            ck = plan.combo_key(f)
-            seen.setdefault(f"__dp{tag}_{plan.combos[ck]}", F.bool_or(plan.pass_expr(ck)))
-        part = base.where(value.isNotNull()).groupBy(*keys, value.alias(f"__dv{tag}")).agg(*[e.alias(n) for n, e in seen.items()])
-        if mode == "num" and src.is_text:
-            cents, fine = split_cents(F.col(f"__dv{tag}"))
-            part = part.withColumns({f"__dc{tag}": cents, f"__de{tag}": fine})
-        parts.append(part)
-
-    # Stage 4: rows for functions that must see every value.
+    # Stage 3: rows for functions that must see every value.
     if other:
         cols = [*keys, *[F.col(c) for c in flag_cols]]
         for src in plan.sources.values():
             k = src.index
-            if any(f.source == src.name for f in other):
-                cols.append(F.col(f"__v{k}").alias(f"__hv{k}"))
-                if f"__w{k}" in measures:
-                    cols.append(F.col(f"__w{k}").alias(f"__hw{k}"))
+            for kind in {"w" if f.function.raw_input else "v" for f in other if f.source == src.name}:
+                cols.append(F.col(f"__{kind}{k}").alias(f"__h{kind}{k}"))
         parts.append(base.select(*cols))
 
-    if (not two_stage or _partials is not None or _want_partials) and (distinct or other):
-        raise ValueError("single-stage and partial extraction support count, exist, sum, avg, min and max only")
+    if (not two_stage or _partials is not None or _want_partials) and (frequency or other):
+        raise ValueError("single-stage and partial extraction support decomposable functions only")
     if _want_partials:
         return parts[0]
     merged = parts[0] if _partials is None else _partials
     for p in parts[1:]:
         merged = merged.unionByName(p, allowMissingColumns=True)
 
-    # Stage 5: one conditional aggregate per (combination, partial), then features.
+    # Stage 4: one conditional aggregate per (combination, partial), then features.
     # The wide expression lists are passed as SQL text: one parse on the JVM
     # side per expression instead of a round trip per Column node.
     used_combos = {plan.pass_col(f): plan.combo_key(f) for f in decomposable + other}
     staged = merged.selectExpr("*", *[f"{plan.pass_sql(ck)} AS {p}" for p, ck in used_combos.items()])
     totals: dict[str, str] = {}
     built: dict[str, Column] = {}
-    outputs: list[str] = []
+    outputs: list[tuple[str, str]] = []
     for f in plan.features:
         src = plan.sources[f.source]
         k = src.index
@@ -336,29 +333,36 @@ def extract(
                 out_type = "DOUBLE"
             elif name == "approx_count_distinct":
                 expr, out_type = f"hll_sketch_estimate({total('hs', 'hll_union_agg')})", "BIGINT"
+            elif name in ("first", "last", "any_value"):
+                alias = f"__t{name}{suffix}"
+                totals.setdefault(alias, f"{name}(CASE WHEN {p} THEN __a{name}{k} END, true)")
+                expr, out_type = alias, src.dtype.simpleString()
             elif name == "min":
                 expr, out_type = total("mn", "min"), src.value_type().simpleString()
             else:
                 expr, out_type = total("mx", "max"), src.value_type().simpleString()
-        elif f.function.kind == "distinct":
-            mode = "num" if name == "sumDistinct" else "raw"
-            tag = f"{k}{mode[0]}"
-            dp = f"__dp{tag}_{plan.pass_col(f)}"
-            n_alias = f"__tdn{tag}_{plan.pass_col(f)}"
-            totals.setdefault(n_alias, f"count(CASE WHEN {dp} THEN 1 END)")
+        elif f.function.kind == "frequency":
+            value = plan.value_col(f)
+            p, suffix = plan.pass_col(f), f"{value}{plan.pass_col(f)}"
+            hit = f"{value} IS NOT NULL AND {plan.seen_sql(f, frequency)}"
             if name == "countDistinct":
-                expr, out_type = f"CASE WHEN {n_alias} > 0 THEN {n_alias} END", "BIGINT"
-            else:
+                totals.setdefault(f"__td{suffix}", f"count_if({hit})")
+                expr, out_type = f"nullif(__td{suffix}, 0)", "BIGINT"
+            elif name == "sumDistinct":
                 if src.is_text:
-                    c_alias, e_alias = f"__tdc{tag}_{plan.pass_col(f)}", f"__tde{tag}_{plan.pass_col(f)}"
-                    totals.setdefault(c_alias, f"sum(CASE WHEN {dp} THEN __dc{tag} END)")
-                    totals.setdefault(e_alias, f"sum(CASE WHEN {dp} THEN __de{tag} END)")
-                    s = _combine_sql(c_alias, e_alias)
+                    totals.setdefault(f"__tc{suffix}", f"sum(CASE WHEN {hit} THEN __dc{k} END)")
+                    totals.setdefault(f"__te{suffix}", f"sum(CASE WHEN {hit} THEN __de{k} END)")
+                    expr = _combine_sql(f"__tc{suffix}", f"__te{suffix}")
                 else:
-                    s_alias = f"__tds{tag}_{plan.pass_col(f)}"
-                    totals.setdefault(s_alias, f"sum(CASE WHEN {dp} THEN __dv{tag} END)")
-                    s = f"CAST({s_alias} AS DOUBLE)"
-                expr, out_type = f"CASE WHEN {n_alias} > 0 THEN {s} END", "DOUBLE"
+                    totals.setdefault(f"__ts{suffix}", f"sum(CASE WHEN {hit} THEN {value} END)")
+                    expr = f"__ts{suffix}"
+                out_type = "DOUBLE"
+            elif name == "median":
+                totals.setdefault(f"__tm{suffix}", f"percentile({value}, 0.5, __q{p})")
+                expr, out_type = f"__tm{suffix}", "DOUBLE"
+            else:
+                totals.setdefault(f"__to{suffix}", f"min(CASE WHEN __q{p} > 0 AND {value} IS NOT NULL THEN struct(-__q{p} AS n, {value} AS v) END).v")
+                expr, out_type = f"__to{suffix}", src.dtype.simpleString()
         else:
             p = F.col(plan.pass_col(f))
             col = F.col(f"__hw{k}") if f.function.raw_input else F.col(f"__hv{k}")
@@ -367,12 +371,11 @@ def extract(
             expr, out_type = alias, None
         if out_type is not None:
             expr = f"CAST({expr} AS {out_type})"
-            if fill:
-                zero = "false" if out_type == "BOOLEAN" else f"CAST(0 AS {out_type})"
-                expr = f"coalesce({expr}, {zero})"
-        elif fill:
-            expr = f"coalesce({expr}, 0)"
-        outputs.append(f"{expr} AS {f.name}")
+            if fill and out_type == "BOOLEAN":
+                expr = f"coalesce({expr}, false)"
+            elif fill and (name not in SAME_TYPE or isinstance(src.dtype, T.NumericType)):
+                expr = f"coalesce({expr}, CAST(0 AS {out_type}))"
+        outputs.append((expr, f.name))
 
     if built:
         aggregated = staged.groupBy(*keys).agg(
@@ -384,7 +387,47 @@ def extract(
         id_list = ", ".join(f"`{c}`" for c in ids)
         aggs = ",\n  ".join(f"{e} AS {n}" for n, e in totals.items())
         aggregated = staged.sparkSession.sql(f"SELECT {id_list},\n  {aggs}\nFROM {{staged}}\nGROUP BY {id_list}", staged=staged)
-    return aggregated.selectExpr(*[f"`{c}`" for c in ids], *outputs)
+    if fill:
+        # Only numbers have a zero: text, days and arrays over nothing stay NULL.
+        numbers = {name for name in built if isinstance(aggregated.schema[name].dataType, T.NumericType)}
+        outputs = [(f"coalesce({expr}, 0)" if expr in numbers else expr, name) for expr, name in outputs]
+    return aggregated.selectExpr(*[f"`{c}`" for c in ids], *[f"{expr} AS {name}" for expr, name in outputs])
+
+
+def _sketchable(value: Column, src: _Source) -> Column:
+    """A value as one of the types that sketches take; equal values stay equal."""
+    if src.is_text or isinstance(src.dtype, T.BinaryType):
+        return value
+    if src.is_integral:
+        return value.cast("long")
+    if isinstance(src.dtype, (T.FloatType, T.DoubleType)):
+        value = value + F.lit(0.0)  # -0.0 becomes 0.0
+    return value.cast("string")
+
+
+def _with_frequencies(base: DataFrame, plan: _Plan, frequency: list[Feature], keys: list[Column], flags: list[Column], aggs: dict[str, Column]) -> DataFrame:
+    """Partials by (id, pattern) and value frequencies by (id, value), from one pass over the rows.
+
+    A row of the second sort has one value column and no pattern. Its bits tell
+    which combinations the value occurs in; a count per combination is added
+    only where a median or a mode needs it.
+    """
+    values = sorted({plan.value_col(f) for f in frequency})
+    combos = {plan.pass_col(f): plan.combo_key(f) for f in frequency}
+    counted = {plan.pass_col(f) for f in frequency if f.function.name in ("median", "mode")}
+    bits = [F.when(plan.pass_expr(key), F.lit(1 << at % SEEN_BITS)).otherwise(F.lit(0)).cast("long") for at, key in enumerate(combos.values())]
+    seen = {f"__s{at // SEEN_BITS}": reduce(Column.bitwiseOR, bits[at : at + SEEN_BITS]) for at in range(0, len(bits), SEEN_BITS)}
+    base = base.withColumns(seen)
+    found = base.groupingSets([[*keys, *flags], *[[*keys, F.col(value)] for value in values]], *keys, *flags, *map(F.col, values)).agg(
+        *[agg.alias(name) for name, agg in aggs.items()],
+        *[F.bit_or(name).alias(name) for name in seen],
+        *[F.count_if(plan.pass_expr(key)).alias(f"__q{name}") for name, key in combos.items() if name in counted],
+    )
+    split = {}
+    for src in plan.sources.values():
+        if src.is_text and f"__v{src.index}" in values:
+            split[f"__dc{src.index}"], split[f"__de{src.index}"] = split_cents(F.col(f"__v{src.index}"))
+    return found.withColumns(split) if split else found
 
 
 def _combine_sql(cents: str, fine: str) -> str:
@@ -426,6 +469,8 @@ def merge_partials(partials: DataFrame, keys: list[str], extra: dict[str, Column
             return F.min(c)
         if c.startswith("__mx"):
             return F.max(c)
+        if c.startswith("__a"):
+            return F.first(c, ignorenulls=True)
         return F.sum(c)
 
     aggs = [fold(c).alias(c) for c in names] + [e.alias(n) for n, e in (extra or {}).items()]

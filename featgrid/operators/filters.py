@@ -15,7 +15,7 @@ from typing import Any, Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from featgrid.functions.scalars import text_day_number
+from featgrid.functions.scalars import finite, text_day_number
 
 KeyFn = Callable[[Column], Column]
 
@@ -90,6 +90,10 @@ def _identity(c: Column) -> Column:
     return c
 
 
+def _number(c: Column) -> Column:
+    return finite(c.try_cast("double"))
+
+
 def _bound(bound: Any, key: KeyFn) -> tuple[Column, str]:
     if isinstance(bound, ColumnBound):
         return bound.resolve(key), bound.text()
@@ -103,13 +107,13 @@ def range_filter(column: str, low: Any = None, high: Any = None, key: KeyFn | No
 
     ``key`` maps a column to its comparable value; it is applied to the tested
     column, to literal bounds and to :func:`col_bound` columns before their
-    arithmetic. Without a key a column with a number as bound is read as a
-    number, text included (what is not a number is outside), and other values
-    compare as they are. With no bounds the filter keeps every row.
+    arithmetic. Without a key, a column whose bound is a number or a column is
+    compared as a number, text included (what is not a number is outside), and
+    other values compare as they are. With no bounds the filter keeps every row.
     """
-    numeric = key is None and any(isinstance(bound, (int, float)) and not isinstance(bound, bool) for bound in (low, high))
-    key = key or _identity
-    value = F.col(column).try_cast("double") if numeric else key(F.col(column))
+    numeric = any(isinstance(bound, (int, float, ColumnBound)) and not isinstance(bound, bool) for bound in (low, high))
+    key = key or (_number if numeric else _identity)
+    value = key(F.col(column))
     parts: list[Column] = []
     texts: list[str] = []
     if low is not None:

@@ -499,10 +499,17 @@ DECLARED_FEATURES = {
 }
 
 
-def declared_feature_extract(spark: SparkSession, base_dir: str, declaration: dict | str | None = None, id_col: str = "id") -> DataFrame:
-    """Evaluate any declaration given as data over the offered purchases (default: ``DECLARED_FEATURES``)."""
+def declared_feature_extract(
+    spark: SparkSession, base_dir: str, declaration: dict | str | None = None, id_col: str | list[str] = "id", table: str | None = None
+) -> DataFrame:
+    """Evaluate any declaration given as data (default: ``DECLARED_FEATURES``) per value of ``id_col``.
+
+    ``table`` names a file or folder in ``base_dir`` that ends in ``.parquet`` or
+    ``.csv`` (headered, every column text); by default the offered purchases are read.
+    """
     spec = spec_from_declaration(declaration or DECLARED_FEATURES)
-    return extract(offered_purchases(spark, base_dir), spec, id_col)
+    rows = tables.read_any(spark, base_dir, table) if table else offered_purchases(spark, base_dir)
+    return extract(rows, spec, id_col)
 
 
 DECLARED_FEATURE_EXTRACT_SQL = _sql(

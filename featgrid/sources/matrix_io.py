@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featgrid.functions.scalars import NUMBER_PATTERN
+from featgrid.sources.tables import CSV_DIALECT
+
 
 def write_matrix_csv(matrix: DataFrame, path: str, num_files: int | None = None) -> None:
     """Save a matrix as headerless CSV part files, replacing the folder as a whole.
@@ -20,20 +23,19 @@ def write_matrix_csv(matrix: DataFrame, path: str, num_files: int | None = None)
     when it lowers the partition count.
     """
     out = matrix.coalesce(num_files) if num_files else matrix
-    out.write.mode("overwrite").option("header", "false").csv(path)
+    out.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
 
 
 def positional_schema(fields: list[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
-def read_matrix_csv(spark: SparkSession, path, schema: T.StructType) -> DataFrame:
-    """Read a headerless matrix by position with a declared schema; a bad field fails the read."""
-    return spark.read.schema(schema).option("header", "false").option("mode", "FAILFAST").csv(path)
-
+def read_matrix_csv(spark: SparkSession, path, schema: T.StructType, line_breaks: bool = False) -> DataFrame:
+    """Read a headerless matrix by position with a declared schema; a bad field fails the read.
 
-# Plain decimal or exponent notation: casts alone also take NaN, 1d or 0x1p3.
-NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    Text features may hold line breaks; files are then read by one task each, so it has to be asked for.
+    """
+    return spark.read.schema(schema).options(**CSV_DIALECT, multiLine=line_breaks, mode="FAILFAST").csv(path)
 
 
 def parse_matrix_lines(lines: DataFrame, line_col: str = "line", width: int | None = None) -> DataFrame:
@@ -51,7 +53,7 @@ def parse_matrix_lines(lines: DataFrame, line_col: str = "line", width: int | No
     n = F.size(fields)
 
     def number(x):
-        plain = F.when(F.trim(x).rlike(NUMBER), F.trim(x).try_cast("double"))
+        plain = F.when(F.trim(x).rlike(NUMBER_PATTERN), F.trim(x).try_cast("double"))
         return F.coalesce(plain, F.raise_error(F.concat(F.lit("not a number in matrix line: "), x)))
 
     values = F.transform(fields, number)

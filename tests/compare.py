@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("purchases", "offer_history", "offers", "feature_lines")
+TABLES = ("purchases", "offer_history", "offers", "feature_lines", "orders", "lineitem")
 
 
 def duck_connection(base_dir: str) -> duckdb.DuckDBPyConnection:

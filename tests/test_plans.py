@@ -5,7 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
-from featgrid.plans import loads, offer_matrix
+import pytest
+
+from featgrid.plans import loads, offer_matrix, shopper_features
 
 
 def plan_text(df) -> str:
@@ -50,3 +52,12 @@ def test_partial_aggregation_runs_before_the_shuffle(spark, small_dir):
     node = re.search(r"HashAggregate \((\d+)\)", lowest).group(1)
     details = text.split(f"({node}) HashAggregate")[1].split("\n\n")[0]
     assert "partial_count" in details and "partial_sum" in details
+
+
+@pytest.mark.parametrize(
+    "job",
+    [offer_matrix.full_grid_features, shopper_features.shopper_amount_profile, shopper_features.named_aggregate_features, shopper_features.declared_feature_extract],
+)
+def test_distinct_and_named_aggregates_scan_purchases_once(spark, small_dir, job):
+    text = plan_text(job(spark, small_dir))
+    assert len([line for line in text.splitlines() if line.startswith("Location:") and "purchases.parquet" in line]) == 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from featgrid.plans import loads, offer_matrix, shopper_features, training
+from featgrid.plans import csv_profiles, loads, offer_matrix, shopper_features, training
 from featgrid.streaming import totals
 from tests.compare import duck_connection, frames_match, multiset_match
 
@@ -43,6 +43,8 @@ CASES = [
     (shopper_features.named_aggregate_features, shopper_features.NAMED_AGGREGATE_FEATURES_SQL, ["id"]),
     (shopper_features.company_feature_matrix, shopper_features.COMPANY_FEATURE_MATRIX_SQL, ["company"]),
     (shopper_features.declared_feature_extract, shopper_features.DECLARED_FEATURE_EXTRACT_SQL, ["id"]),
+    (csv_profiles.market_profile_from_csv, csv_profiles.MARKET_PROFILE_SQL, ["market"]),
+    (csv_profiles.customer_order_features, csv_profiles.CUSTOMER_ORDER_FEATURES_SQL, ["o_custkey", "feature"]),
     (loads.purchase_day_numbers, loads.PURCHASE_DAY_NUMBERS_SQL, ["date"]),
     (loads.purchase_amount_numbers, loads.PURCHASE_AMOUNT_NUMBERS_SQL, ["purchaseamount"]),
     (loads.purchases_typed_load, loads.PURCHASES_TYPED_LOAD_SQL, None),
