@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from featgrid.plans import loads, offer_matrix, shopper_features, training
+from featgrid.plans import csv_profiles, loads, offer_matrix, repeat_scores, shopper_features, training
 from featgrid.streaming import incremental
 
 JOBS = {
@@ -41,6 +41,10 @@ JOBS = {
     "named_aggregate_features": shopper_features.named_aggregate_features,
     "approx_distinct_brands": shopper_features.approx_distinct_brands,
     "company_feature_matrix": shopper_features.company_feature_matrix,
+    "market_profile_from_csv": csv_profiles.market_profile_from_csv,
+    "customer_order_features": csv_profiles.customer_order_features,
+    "later_offer_repeat_scores": repeat_scores.later_offer_repeat_scores,
+    "next_best_offers": repeat_scores.next_best_offers,
     "purchase_day_numbers": loads.purchase_day_numbers,
     "purchase_amount_numbers": loads.purchase_amount_numbers,
     "purchases_typed_load": loads.purchases_typed_load,
