@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featgrid.llm.files import stored
+from featgrid.llm.files import discard, stored
 from featgrid.llm.shingles import mixed, shingle_set, word_hashes
 from featgrid.llm.text import first_rows, read_table, row_tag
 
@@ -33,6 +33,8 @@ FLUSH = 2_000_000
 #: Characters of text for each task that compares segments.
 TASK_CHARS = 8_000_000
 OWN, SHARED = 1 << 31, 1 << 30
+#: Nodes that are sent to every task, at about 30 bytes each.
+SENT_NODES = 4_000_000
 
 
 def most_different(size: int) -> int:
@@ -186,13 +188,14 @@ def components(links: DataFrame) -> DataFrame:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
+        before, old = state, edges
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         large = dealt_join(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = dealt_join(large, least, "a").select(F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("least").alias("b")), F.struct("a", F.col("least").alias("b")))).alias("edge"))
         edges = stored(small.select("edge.*").where("a > b").distinct(), "links")
+        discard(old)
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -233,20 +236,26 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", widt
     tasks = int(chars // TASK_CHARS) + 1
     found = segment_rows(texts, tasks, width).groupBy("group").applyInPandas(shared_segments, "node long, size long, key long, own boolean, needed long, cost long")
     found = stored(found, "segments")
-    sizes = found.where("key is null").groupBy("node").agg(F.max("size").alias("size"))
+    sizes = stored(found.where("key is null").groupBy("node").agg(F.max("size").alias("size")), "sizes")
     shared = found.where("key is not null").groupBy("node", "key").agg(F.max("own").alias("own"), F.max("needed").alias("needed"), F.max("cost").alias("cost"))
+    shared = stored(shared, "shared-segments")
+    discard(found)
 
     asked = asked_segments(shared.where("own")).select("key").distinct()
     members = dealt_join(shared.select("key", "node"), asked, "key")
     members = stored(dealt_join(members, sizes, "node"), "candidates")
 
-    wanted = members.select("node").distinct()
-    sets = stored(shingle_sets(texts.dropDuplicates(["node"]).join(wanted, "node", "left_semi"), width), "shingle-sets")
-
-    leaders = members.groupBy("key").agg(F.min("node").alias("a"))
-    stars = dealt_join(members, leaders, "key").where("a <> node").select("a", F.col("node").alias("b")).distinct()
-    links = stored(similar(stars, sets), "similar")
-    links = links.union(similar(unconnected(shared, members, components(links)), sets))
+    wanted = stored(members.select("node").distinct(), "candidate-texts")
+    # Most texts have no candidates: while the list of the others is short, only they are moved.
+    wanted = wanted.hint("broadcast" if wanted.count() <= SENT_NODES else "merge")
+    sets = stored(shingle_sets(texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]), width), "shingle-sets")
+
+    leaders = members.groupBy("key").agg(F.min(F.struct("node", "size")).alias("leader")).select("key", F.col("leader.node").alias("a"), F.col("leader.size").alias("most"))
+    alike = OF * F.least("size", "most") >= LIKE * F.greatest("size", "most")
+    stars = dealt_join(members, leaders, "key").where((F.col("a") != F.col("node")) & alike).select("a", F.col("node").alias("b")).distinct()
+    first = stored(similar(stars, sets), "similar")
+    links = stored(first.union(similar(unconnected(shared, members, components(first)), sets)), "similar")
+    discard(shared, members, sets, first)
     linked = components(links)
 
     rows = docs.select(F.col(key).alias("key"), node(F.col(text)).alias("node"))

@@ -11,6 +11,7 @@ Each piece then finds its place by its rank among the pieces of its length.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -18,13 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featgrid.llm.files import stored
+from featgrid.llm.files import id_frame, stored
 from featgrid.llm.text import read_table
 from featgrid.llm.tokens import tokenizer_file, word_tokenizer
 
 CAPACITY = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
+#: So many ranks are sent to every task; to join more of them, the pieces are moved.
+SENT_RANKS = 500_000
 
 
 class Plan:
@@ -125,14 +128,18 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> Plan:
     return plan
 
 
-def cut_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def cut_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int = END_ID, checksum: bool = False) -> DataFrame:
     """The token ids of each ``text`` and ``end_id``, cut into pieces only where they exceed the capacity.
 
     One row per piece: doc_id, piece, start, length, ids (little-endian unsigned
-    32-bit integers), and block and turn: how many pieces of the same length the
-    same task had before. Null texts are empty and have the end id alone.
+    32-bit integers) or with ``checksum`` ids_crc32, their CRC-32, and block and
+    turn: how many pieces of the same length the same task had before. Null texts
+    are empty and have the end id alone.
     """
 
+    content = "ids_crc32 long" if checksum else "ids binary"
+    columns = ["doc_id", "piece", "start", "length", content.split()[0], "block", "turn"]
+
     def cut(batches):
         tokenizer, seen, block = word_tokenizer(definition), np.zeros(capacity + 1, "int64"), TaskContext.get().partitionId()
         for batch in batches:
@@ -141,14 +148,13 @@ def cut_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, en
                 ids = np.append(ids, end_id).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
-                    rows.append((doc_id, start // capacity, start, len(piece), piece.tobytes(), block, seen[len(piece)]))
+                    rows.append((doc_id, start // capacity, start, len(piece), crc32(piece) if checksum else piece.tobytes(), block, seen[len(piece)]))
                     seen[len(piece)] += 1
-            cut_rows = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "block", "turn"])
-            cut_rows["doc_id"] = cut_rows["doc_id"].astype("Int64")
-            yield cut_rows
+            yield id_frame(rows, columns)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInPandas(lambda batches: cut(nullable(batches)), "doc_id long, piece int, start long, length long, ids binary, block long, turn long")
+    # Ids travel as text: pandas would round long ones beside a null.
+    texts = docs.select(F.col("doc_id").cast("long").cast("string"), F.col("text").cast("string"))
+    return texts.mapInPandas(lambda batches: cut(nullable(batches)), f"doc_id long, piece int, start long, length long, {content}, block long, turn long")
 
 
 def nullable(batches):
@@ -158,31 +164,37 @@ def nullable(batches):
         yield {"doc_id": ids, "text": [x if isinstance(x, str) else None for x in batch["text"]]}
 
 
-def pack(docs: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def ranked(pieces: DataFrame) -> tuple[dict[int, int], DataFrame]:
+    """How many pieces have each length, and the pieces with their ``rank`` among those of their length."""
+    tally = pieces.groupBy("length", "block").agg(F.count("*").alias("count"))
+    counts = {row["length"]: row["count"] for row in tally.groupBy("length").agg(F.sum("count").alias("count")).collect()}
+    before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = stored(tally.select("length", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier")), "packing-ranks")
+    sent = earlier.hint("broadcast" if earlier.count() <= SENT_RANKS else "merge")
+    return counts, pieces.join(sent, ["length", "block"]).withColumn("rank", F.col("earlier") + F.col("turn"))
+
+
+def pack(docs: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int = END_ID, checksum: bool = False) -> DataFrame:
     """Every piece of every document with its sequence_id and its offset there; sequences have no gaps.
 
-    Rows that repeat are packed as often as they occur. An empty table gives an empty one.
+    ``checksum`` is as for :func:`cut_documents`. Rows that repeat are packed as often as
+    they occur. An empty table gives an empty one.
     """
-    pieces = stored(cut_documents(docs, definition, capacity, end_id), "packing-pieces")
-    tally = pieces.groupBy("length", "block").agg(F.count("*").alias("count"))
-    counts = {row["length"]: row["count"] for row in tally.groupBy("length").agg(F.sum("count").alias("count")).collect()}
+    counts, pieces = ranked(stored(cut_documents(docs, definition, capacity, end_id, checksum), "packing-pieces"))
     plan = plan_packing(counts, capacity)
-    before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = tally.select("length", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
         sequence, offset = plan.find(length.to_numpy("int64"), rank.to_numpy("int64"))
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    placed = pieces.join(earlier, ["length", "block"]).withColumn("place", place("length", F.col("earlier") + F.col("turn")))
-    return placed.select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
+    placed = pieces.withColumn("place", place("length", "rank"))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32" if checksum else "ids", "place.sequence_id", "place.offset")
 
 
 def packed_pieces(docs: DataFrame, definition: str) -> DataFrame:
     """The packing with a checksum in place of each piece's ids."""
-    found = pack(docs, definition)
-    return found.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return pack(docs, definition, checksum=True)
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

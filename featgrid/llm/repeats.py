@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from featgrid.llm.files import opened, stored, write_file
+from featgrid.llm.files import id_frame, opened, shared_url, stored, write_file
 from featgrid.llm.suffix_merge import decoded, front_coded, merge
 from featgrid.llm.text import read_table
 from featgrid.session import fresh_dir
@@ -144,7 +144,7 @@ def write_runs(docs: DataFrame, folder: str, run_bytes: int) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("hash"), compressed(text).alias("text"))
     order = [F.col("doc_id").asc_nulls_last(), "hash"]
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order, "text").select("doc_id", "text")
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order, "text").select(F.col("doc_id").cast("string"), "text")
     return stored(ordered.mapInPandas(write, "run long"), "repeat-runs")
 
 
@@ -226,7 +226,7 @@ def repeated_passages(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
     equal ids are ordered by a hash of their text. Null texts are empty. Other columns are ignored. An
     empty table gives an empty one.
     """
-    folder = fresh_dir(docs.sparkSession, "repeats")
+    folder = shared_url(docs.sparkSession, fresh_dir(docs.sparkSession, "repeats"))
     runs = write_runs(docs, folder, run_bytes)
     n_parts = max(1, runs.count())
 
@@ -281,7 +281,7 @@ def repeated_passages(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
             edges = np.flatnonzero(np.diff(covered[start:end].astype("i1"), prepend=0, append=0)).reshape(-1, 2).tolist()
             found.append((doc_id if there else None, end - start, [{"start": a, "end": b} for a, b in edges], text["data"][start:end][~covered[start:end]].tobytes()))
             start = end
-        return pd.DataFrame(found, columns=["doc_id", "n_bytes", "spans", "kept"]).astype({"doc_id": "Int64"})
+        return id_frame(found, ["doc_id", "n_bytes", "spans", "kept"])
 
     def each_run(rows: DataFrame, step: Callable, schema: str) -> DataFrame:
         return rows.repartition(n_parts, "run").groupBy("run").applyInPandas(lambda key, group: step(int(key[0]), group), schema)
@@ -289,9 +289,10 @@ def repeated_passages(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
     def each_part(rows: DataFrame, compare: Callable) -> DataFrame:
         return rows.repartition(n_parts, "part").groupBy("part").applyInPandas(compare, ANSWERED)
 
-    shared = each_part(each_run(runs, ask_anchors, ASKED), compare_hashes)
-    repeated = each_part(each_run(shared, ask_stretches, ASKED), compare_strings)
-    hashed = each_part(each_run(repeated, ask_hashes, ASKED), compare_hashes)
+    # Answers are small. Written down, they free what was moved for them.
+    shared = stored(each_part(each_run(runs, ask_anchors, ASKED), compare_hashes), "repeat-anchors")
+    repeated = stored(each_part(each_run(shared, ask_stretches, ASKED), compare_strings), "repeat-stretches")
+    hashed = stored(each_part(each_run(repeated, ask_hashes, ASKED), compare_hashes), "repeat-hashes")
     return each_run(each_part(each_run(hashed, ask_strings, ASKED), compare_strings), remove, SPANS)
 
 

@@ -10,15 +10,15 @@ a reader that wants the documents in shuffled order seeks to each record.
 from __future__ import annotations
 
 import struct
+import uuid
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featgrid.llm.files import opened, stored, write_file
+from featgrid.llm.files import id_frame, opened, shared_url, stored, write_file
 from featgrid.llm.packing import VOCABULARY, nullable
 from featgrid.llm.text import read_table
 from featgrid.llm.tokens import tokenizer_file, word_tokenizer
@@ -62,7 +62,8 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
 
     def write(batches):
         tokenizer, number = word_tokenizer(definition), TaskContext.get().partitionId()
-        path, index = f"{folder}/tokens-{number:06d}.bin", []
+        # A task that runs twice writes two files: the index knows the one whose rows it holds.
+        path, index = f"{url}/tokens-{number:06d}-{uuid.uuid4().hex[:12]}.bin", []
 
         def records():
             offset = start = 0
@@ -75,11 +76,12 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
 
         write_file(path, records())
         for at in range(0, len(index), 10_000):
-            yield pd.DataFrame(index[at : at + 10_000], columns=["doc_id", "file", "offset", "start", "n_tokens"]).astype({"doc_id": "Int64"})
+            yield id_frame(index[at : at + 10_000], ["doc_id", "file", "offset", "start", "n_tokens"])
 
+    url = shared_url(docs.sparkSession, folder)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    index = stored(ordered.mapInPandas(write, "doc_id long, file string, offset long, start long, n_tokens long"), "token-index")
+    index = stored(ordered.select(F.col("doc_id").cast("string"), "text").mapInPandas(write, "doc_id long, file string, offset long, start long, n_tokens long"), "token-index")
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = index.groupBy("file").agg(F.sum("n_tokens").alias("ids"))
     files = files.select("file", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("before"))
@@ -100,7 +102,7 @@ def read_token_files(index: DataFrame) -> DataFrame:
                         payload = read_frame(file)
                         known, doc_id = struct.unpack_from(KEY, payload)
                         found.append((doc_id if known else None, start, np.frombuffer(payload, "<u2", offset=struct.calcsize(KEY)).astype("<u4").tobytes()))
-                yield pd.DataFrame(found, columns=["doc_id", "start", "ids"]).astype({"doc_id": "Int64"})
+                yield id_frame(found, ["doc_id", "start", "ids"])
 
     return index.select("file", "offset", "start").mapInPandas(read, "doc_id long, start long, ids binary")
 

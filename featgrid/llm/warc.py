@@ -9,6 +9,7 @@ payload another page has too is a revisit of that page and stores no payload.
 from __future__ import annotations
 
 import struct
+import uuid
 from base64 import b32encode
 from hashlib import sha1
 from urllib.parse import quote
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featgrid.llm.files import opened, stored, write_file
+from featgrid.llm.files import id_frame, opened, shared_url, stored, write_file
 from featgrid.llm.text import read_table
 from featgrid.session import fresh_dir
 
@@ -110,7 +111,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
     id are stored too, and so are pages without an id where no page has one. Null html
     is empty. An empty table gives an empty index.
     """
-    payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
+    url, payload = shared_url(pages.sparkSession, folder), F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("html"), F.sha2(payload, 256).alias("digest"))
     groups = rows.where(F.octet_length("html") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("pages"))
     # The first digit is cut off on both sides: a payload that very many pages share can then be split among tasks.
@@ -119,15 +120,16 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
     revisit = F.when(~F.col("page_id").eqNullSafe(F.col("stored")), F.col("stored"))
 
     def write(batches):
-        path, index, frames = f"{folder}/pages-{TaskContext.get().partitionId():06d}.warc.zst", [], []
+        # A task that runs twice writes two files: the index knows the one whose rows it holds.
+        path, index, frames = f"{url}/pages-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}.warc.zst", [], []
         squeeze = zstandard.ZstdCompressor(level=3).compress
 
         def parts():
             held, size = [], 0
             for batch in batches:
-                for page_id, url, html, refers_to in batch.itertuples(index=False, name=None):
+                for page_id, address, html, refers_to in batch.itertuples(index=False, name=None):
                     page_id = None if pd.isna(page_id) else int(page_id)
-                    held.append(record(page_id, url if isinstance(url, str) else None, html.encode(), None if pd.isna(refers_to) else int(refers_to), date))
+                    held.append(record(page_id, address if isinstance(address, str) else None, html.encode(), None if pd.isna(refers_to) else int(refers_to), date))
                     index.append((page_id, path, len(frames), size))
                     size += len(held[-1])
                     if size >= FRAME_BYTES:
@@ -143,7 +145,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
 
         write_file(path, parts())
         for at in range(0, len(index), 10_000):
-            yield pd.DataFrame(index[at : at + 10_000], columns=["page_id", "archive", "frame", "offset"]).astype({"page_id": "Int64"})
+            yield id_frame(index[at : at + 10_000], ["page_id", "archive", "frame", "offset"], ("page_id",))
 
     # Page ids travel as text: pandas would round long ones beside a null.
     sent = marked.select(F.col("page_id").cast("string"), "url", "html", revisit.cast("string").alias("refers_to"))
@@ -173,7 +175,7 @@ def read_archives(index: DataFrame) -> DataFrame:
                         for offset in offsets:
                             fields, payload = parse(data, offset)
                             found.append((number(fields["WARC-Record-ID"]), fields["WARC-Type"], *payload_facts(fields, payload), number(fields.get("WARC-Refers-To")), payload))
-                        yield pd.DataFrame(found, columns=["page_id", "record_type", "payload_digest", "payload_bytes", "refers_to", "payload"]).astype({"page_id": "Int64", "refers_to": "Int64"})
+                        yield id_frame(found, ["page_id", "record_type", "payload_digest", "payload_bytes", "refers_to", "payload"], ("page_id", "refers_to"))
 
     columns = "page_id long, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary"
     return index.select("archive", "frame", "offset").mapInPandas(read, columns)

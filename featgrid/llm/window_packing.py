@@ -18,12 +18,12 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featgrid.llm.byte_tokens import byte_tokenizer, rank_file
 from featgrid.llm.files import stored
-from featgrid.llm.packing import Plan
+from featgrid.llm.packing import Plan, ranked
 from featgrid.llm.text import read_table
 
 CAPACITY = 2048
@@ -160,13 +160,8 @@ def pack_windows(docs: DataFrame, ranks: str, capacity: int = CAPACITY, end_id:
     end id alone; rows that repeat are packed as often as they occur, also those without a
     doc_id; an empty table gives an empty one; other columns are not read.
     """
-    pieces = stored(tokenized_pieces(docs, ranks, capacity, end_id), "window-pieces")
-    tally = pieces.groupBy("length", "block").agg(F.count("*").alias("count"))
-    counts = {row["length"]: row["count"] for row in tally.groupBy("length").agg(F.sum("count").alias("count")).collect()}
+    counts, pieces = ranked(stored(tokenized_pieces(docs, ranks, capacity, end_id), "window-pieces"))
     plan = WindowPlan(counts, capacity, slack)
-    before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    # Written first: Spark then knows how small it is, and leaves the pieces where they are.
-    earlier = stored(tally.select("length", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier")), "window-ranks")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,8 +171,7 @@ def pack_windows(docs: DataFrame, ranks: str, capacity: int = CAPACITY, end_id:
             start = batch["start"].to_numpy()[at] + cut
             yield record_batch(PACKED, batch["doc_id"].take(pa.array(at)), start, length, parts, batch["doc_tokens"].take(pa.array(at)), sequence, offset)
 
-    ranked = pieces.join(earlier, ["length", "block"]).withColumn("rank", F.col("earlier") + F.col("turn"))
-    return ranked.select("doc_id", "start", "length", "ids", "doc_tokens", "rank").mapInArrow(place, PACKED)
+    return pieces.select("doc_id", "start", "length", "ids", "doc_tokens", "rank").mapInArrow(place, PACKED)
 
 
 def pack_document_windows(spark: SparkSession, folder: str) -> DataFrame:
