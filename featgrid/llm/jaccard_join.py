@@ -199,10 +199,11 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough.
+    """The pairs (a, b) whose sets are similar enough, stored.
 
     A quarter of the universe rules out most others: there alone they differ in more
-    shingles than similar sets do in all of it. Full sets are moved for the rest only.
+    shingles than similar sets do in all of it. Full sets are moved for the rest only,
+    once the quarters are off the disks.
     """
 
     def with_sets(pairs: DataFrame, column: str) -> DataFrame:
@@ -212,9 +213,12 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         return pairs.withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
 
     differing = F.size("of_a") + F.size("of_b") - 2 * F.col("common")
-    possible = with_sets(pairs, "quarter").where((OF + LIKE) * differing <= (OF - LIKE) * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+    possible = with_sets(pairs, "quarter").where((OF + LIKE) * differing <= (OF - LIKE) * (F.col("size_a") + F.col("size_b")))
+    possible = stored(possible.select("a", "b"), "possible")
     alike = OF * F.col("common") >= LIKE * (F.col("size_a") + F.col("size_b") - F.col("common"))
-    return with_sets(possible, "shingles").where(alike).select("a", "b")
+    found = stored(with_sets(possible, "shingles").where(alike).select("a", "b"), "similar")
+    discard(possible)
+    return found
 
 
 def node(text: Column) -> Column:
@@ -253,10 +257,11 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", widt
     leaders = members.groupBy("key").agg(F.min(F.struct("node", "size")).alias("leader")).select("key", F.col("leader.node").alias("a"), F.col("leader.size").alias("most"))
     alike = OF * F.least("size", "most") >= LIKE * F.greatest("size", "most")
     stars = dealt_join(members, leaders, "key").where((F.col("a") != F.col("node")) & alike).select("a", F.col("node").alias("b")).distinct()
-    first = stored(similar(stars, sets), "similar")
-    links = stored(first.union(similar(unconnected(shared, members, components(first)), sets)), "similar")
-    discard(shared, members, sets, first)
-    linked = components(links)
+    first = similar(stars, sets)
+    second = similar(unconnected(shared, members, components(first)), sets)
+    discard(shared, members, sets)
+    linked = components(first.union(second))
+    discard(first, second)
 
     rows = docs.select(F.col(key).alias("key"), node(F.col(text)).alias("node"))
     rows = dealt_join(dealt_join(rows, sizes, "node"), linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
