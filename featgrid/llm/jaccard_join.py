@@ -29,7 +29,8 @@ WIDTH = 5
 LIKE, OF = 3, 4
 #: Smallest set of each size band. The first has one segment, the second one for each shingle.
 BANDS = (1, 7, 128, 280, 616, 1355, 2981, 6558, 14428, 31742, 69832, 153630, 337986, 743569, 1635852, 1 << 31)
-FLUSH = 2_000_000
+#: Segment keys that a task holds before it passes them on.
+FLUSH = 1_000_000
 #: Characters of text for each task that compares segments.
 TASK_CHARS = 8_000_000
 OWN, SHARED = 1 << 31, 1 << 30
@@ -274,7 +275,7 @@ def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     """node, its shingles, those in the first quarter of the universe, and the size of the set."""
 
     def emit(batches):
-        for batch in batches:
+        for batch in (held[at : at + 1000] for held in batches for at in range(0, len(held), 1000)):
             sets = [shingle_set(words, width) for words in word_hashes(list(batch["text"]))]
             quarters = [found[: np.searchsorted(found, np.uint64(1 << 62))].view("int64") for found in sets]
             yield pd.DataFrame({"node": batch["node"].to_numpy(), "shingles": [found.view("int64") for found in sets], "quarter": quarters, "size": [len(found) for found in sets]})
