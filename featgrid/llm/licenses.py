@@ -25,9 +25,20 @@ NOTICES = (
     ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
     ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("ISC", "Licensed under the ISC License"),
+    ("MIT", "Licensed under the MIT License"),
     ("MIT", "Released under the MIT License"),
+    ("MIT", "terms of the MIT License"),
+    ("MIT", "The MIT License (MIT)"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+)
+#: SPDX identifiers that source files name in a line of their own.
+SPDX_NAMES = (
+    "0BSD", "AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0",
+    "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-NC-ND-4.0", "CC-BY-NC-SA-4.0", "CC-BY-ND-4.0", "CC-BY-SA-4.0", "CC0-1.0",
+    "EPL-2.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0", "Unlicense", "Zlib",
 )
 LEAST_DICE = 0.8
 #: What goes with each pair of a text, and with each pair that it shares with a template.
@@ -141,7 +152,8 @@ def find_licenses(docs: DataFrame, notices=None, least: float = LEAST_DICE, text
     have no licences, equal rows count once each, and other columns are ignored.
     """
     spark = docs.sparkSession
-    known = template_pairs(spark, [*NOTICES, *full_texts()] if notices is None else notices)
+    identifiers = [(name, f"SPDX-License-Identifier: {name}") for name in SPDX_NAMES]
+    known = template_pairs(spark, [*NOTICES, *identifiers, *full_texts()] if notices is None else notices)
     telling = ", ".join(f"{pair}L" for pair in telling_pairs(known.collect(), least))
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("words", plain_words(F.col("text")))
     texts = texts.select("key", "text", neighbours("words", lambda a, b: F.xxhash64(a, b)).alias("pairs"))

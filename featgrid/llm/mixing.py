@@ -110,5 +110,6 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it."""
-    return training_order(mix_sources(docs, F.size(words(F.col("text"))))).select(*docs.columns)
+    """The documents in training order, each as often as the mix takes it and with all its columns, whatever their names."""
+    boxed = packed(docs).select("row.doc_id", "row.source", F.size(words(F.col("row.text"))).alias("words"), F.col("row").alias("document"))
+    return training_order(mix_sources(boxed, F.col("words"))).select("document.*")

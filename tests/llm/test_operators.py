@@ -179,6 +179,31 @@ def test_licence_notices(spark):
     assert [(row["doc_id"], row["license"], row["dice"]) for row in found] == [(1, "MIT", 1.0)]
 
 
+def test_usual_licence_phrases(spark):
+    """Each phrase names its own licence alone, also where another differs in one word."""
+    phrases = {
+        "The MIT License (MIT)": "MIT",
+        "This file is licensed under the terms of the MIT license.": "MIT",
+        "Licensed under the ISC License": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Licensed under the terms of the ABC license.": None,
+        "This sentence is under the terms of the contract": None,
+    }
+    phrases |= {f"// SPDX-License-Identifier: {name}\nint main() {{}}": name for name in licenses.SPDX_NAMES}
+    rows = list(enumerate(phrases))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row["doc_id"], row["license"], row["n_notices"]) for row in found) == [(i, phrases[text], 1) for i, text in rows if phrases[text]]
+
+
+def test_mix_stage_keeps_columns_of_any_name(spark, docs):
+    names = ["size", "position", "positions", "words", "row", "a.b", "document"]
+    # Made-up columns whose names the mix uses itself.
+    wide = docs.select("doc_id", "text", "source", *[quality.F.concat(quality.F.lit(name), quality.F.col("doc_id")).alias(name) for name in names])
+    rows = mixing.mix_stage(spark, wide, "").collect()
+    assert rows and rows[0].__fields__ == wide.columns
+    assert all(row[name] == (None if row["doc_id"] is None else f"{name}{row['doc_id']}") for row in rows for name in names)
+
+
 def test_licences_inside_other_text(spark):
     full = dict(licenses.full_texts())
     header = dict(licenses.NOTICES[::-1])["GPL-2.0"].replace("or modify", "or\n# modify").replace("published by", "published\n# by")
