@@ -56,6 +56,7 @@ CASES = [
     (loads.offer_shoppers_with_purchases, loads.OFFER_SHOPPERS_WITH_PURCHASES_SQL, ["id"]),
     (loads.shopper_scalar_summary, loads.SHOPPER_SCALAR_SUMMARY_SQL, None),
     (loads.offer_repeat_rates, loads.OFFER_REPEAT_RATES_SQL, ["offer"]),
+    (loads.offer_lift_by_offervalue, loads.OFFER_LIFT_BY_OFFERVALUE_SQL, ["band"]),
     (training.feature_lines_parse, training.FEATURE_LINES_PARSE_SQL, None),
     (training.compact_feature_parts, training.COMPACT_FEATURE_PARTS_SQL, None),
     (training.prediction_metrics, training.PREDICTION_METRICS_SQL, None),
