@@ -8,12 +8,16 @@ size or smaller, and the others look only at the cheapest segments that make up
 budget. Very small texts are one segment, looked up with each one shingle deleted.
 
 Candidates are verified on the full sets. In a segment that many texts share, each is
-first compared with one of them; only texts not yet connected are then paired.
+first compared with one of them; only texts not yet connected are then paired. Each
+set has an outline of 512 bits, the parities of its shingles in as many parts of the
+universe. Two sets differ in at least as many shingles as their outlines do in bits, so
+outlines rule out pairs while segments are joined, before any set is moved.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -34,6 +38,8 @@ FLUSH = 1_000_000
 #: Characters of text for each task that compares segments.
 TASK_CHARS = 8_000_000
 OWN, SHARED = 1 << 31, 1 << 30
+#: The columns of an outline, 64 bits each.
+OUTLINE = [f"bits_{part}" for part in range(8)]
 #: Nodes that are sent to every task, at about 30 bytes each.
 SENT_NODES = 4_000_000
 
@@ -176,6 +182,19 @@ def shared_segments(blocks: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(found)
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """For each of 512 parts of the universe, whether the set has an odd number of shingles there."""
+    bits = 64 * len(OUTLINE)
+    return np.packbits(np.bincount((shingles % np.uint64(bits)).astype("int64"), minlength=bits) % 2 == 1).view("int64")
+
+
+def may_be_similar() -> Column:
+    """Whether sizes and outlines allow that the sets of a row (left) and of its column ``other`` are similar enough."""
+    differing = reduce(add, [F.bit_count(F.col(part).bitwiseXOR(F.col(f"other.{part}"))) for part in OUTLINE])
+    most = F.col("size") + F.col("other.size")
+    return (OF * F.least("size", "other.size") >= LIKE * F.greatest("size", "other.size")) & ((OF + LIKE) * differing <= (OF - LIKE) * most)
+
+
 def dealt_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on a key that may hold a large part of the left rows: both sides are dealt out anew, so Spark can split it."""
     again = F.xxhash64(key)
@@ -247,19 +266,20 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", widt
     discard(found)
 
     asked = asked_segments(shared.where("own")).select("key").distinct()
-    members = dealt_join(shared.select("key", "node"), asked, "key")
-    members = stored(dealt_join(members, sizes, "node"), "candidates")
+    members = stored(dealt_join(shared.select("key", "node"), asked, "key"), "candidates")
 
     wanted = stored(members.select("node").distinct(), "candidate-texts")
     # Most texts have no candidates: while the list of the others is short, only they are moved.
     wanted = wanted.hint("broadcast" if wanted.count() <= SENT_NODES else "merge")
     sets = stored(shingle_sets(texts.join(wanted, "node", "left_semi").dropDuplicates(["node"]), width), "shingle-sets")
 
-    leaders = members.groupBy("key").agg(F.min(F.struct("node", "size")).alias("leader")).select("key", F.col("leader.node").alias("a"), F.col("leader.size").alias("most"))
-    alike = OF * F.least("size", "most") >= LIKE * F.greatest("size", "most")
-    stars = dealt_join(members, leaders, "key").where((F.col("a") != F.col("node")) & alike).select("a", F.col("node").alias("b")).distinct()
+    outlines = sets.select("node", "size", *OUTLINE)
+    leaders = members.groupBy("key").agg(F.min("node").alias("a"))
+    stars = dealt_join(members, leaders, "key").where("a <> node").select("a", "node").distinct()
+    stars = dealt_join(dealt_join(stars, outlines, "node"), outlines.select(F.col("node").alias("a"), F.struct("size", *OUTLINE).alias("other")), "a")
+    stars = stars.where(may_be_similar()).select("a", F.col("node").alias("b"))
     first = similar(stars, sets)
-    second = similar(unconnected(shared, members, components(first)), sets)
+    second = similar(unconnected(shared, members, outlines, components(first)), sets)
     discard(shared, members, sets)
     linked = components(first.union(second))
     discard(first, second)
@@ -272,15 +292,16 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", widt
 
 
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
-    """node, its shingles, those in the first quarter of the universe, and the size of the set."""
+    """node, its shingles, those in the first quarter of the universe, the size of the set and its outline."""
 
     def emit(batches):
         for batch in (held[at : at + 1000] for held in batches for at in range(0, len(held), 1000)):
             sets = [shingle_set(words, width) for words in word_hashes(list(batch["text"]))]
             quarters = [found[: np.searchsorted(found, np.uint64(1 << 62))].view("int64") for found in sets]
-            yield pd.DataFrame({"node": batch["node"].to_numpy(), "shingles": [found.view("int64") for found in sets], "quarter": quarters, "size": [len(found) for found in sets]})
+            rows = {"node": batch["node"].to_numpy(), "shingles": [found.view("int64") for found in sets], "quarter": quarters, "size": [len(found) for found in sets]}
+            yield pd.DataFrame(rows | dict(zip(OUTLINE, np.array([outline(found) for found in sets]).T, strict=True)))
 
-    return texts.select("node", "text").mapInPandas(emit, "node long, shingles array<long>, quarter array<long>, size long")
+    return texts.select("node", "text").mapInPandas(emit, "node long, shingles array<long>, quarter array<long>, size long, " + ", ".join(f"{part} long" for part in OUTLINE))
 
 
 def asked_segments(own: DataFrame) -> DataFrame:
@@ -294,7 +315,7 @@ def asked_segments(own: DataFrame) -> DataFrame:
     return found.select("node", F.explode(budget).alias("found")).select("node", "found.key")
 
 
-def unconnected(shared: DataFrame, members: DataFrame, known: DataFrame) -> DataFrame:
+def unconnected(shared: DataFrame, members: DataFrame, outlines: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs that may be similar and are in different components (``known``: node, component).
 
     A segment that only texts of one component share counts as one shared with nobody.
@@ -305,11 +326,12 @@ def unconnected(shared: DataFrame, members: DataFrame, known: DataFrame) -> Data
 
     several = labelled(shared).groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
     asking = asked_segments(dealt_join(shared.where("own"), several, "key"))
-    there = stored(labelled(members), "unconnected")
-    asking = dealt_join(asking, there.select("node", "size", "component").distinct(), "node")
-    asking = asking.select("key", F.col("node").alias("a"), F.col("size").alias("most"), F.col("component").alias("other"))
-    pairs = dealt_join(there, asking, "key").where((F.col("component") != F.col("other")) & (F.col("size") <= F.col("most")) & (OF * F.col("size") >= LIKE * F.col("most")))
-    return pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+    texts = labelled(outlines)
+    other = texts.select("node", F.struct("node", "component", "size", *OUTLINE).alias("other"))
+    asking = dealt_join(asking, other, "node").select("key", "other")
+    apart = (F.col("component") != F.col("other.component")) & (F.col("size") <= F.col("other.size"))
+    pairs = dealt_join(dealt_join(members, texts, "node"), asking, "key").where(apart & may_be_similar())
+    return pairs.select(F.least("other.node", "node").alias("a"), F.greatest("other.node", "node").alias("b")).distinct()
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
