@@ -57,6 +57,7 @@ JOBS = {
     "shopper_scalar_summary": loads.shopper_scalar_summary,
     "offer_repeat_rates": loads.offer_repeat_rates,
     "offer_lift_by_offervalue": loads.offer_lift_by_offervalue,
+    "offer_response_curve": loads.offer_response_curve,
     "approx_offer_shoppers": loads.approx_offer_shoppers,
     "feature_lines_parse": training.feature_lines_parse,
     "compact_feature_parts": training.compact_feature_parts,

@@ -57,6 +57,7 @@ CASES = [
     (loads.shopper_scalar_summary, loads.SHOPPER_SCALAR_SUMMARY_SQL, None),
     (loads.offer_repeat_rates, loads.OFFER_REPEAT_RATES_SQL, ["offer"]),
     (loads.offer_lift_by_offervalue, loads.OFFER_LIFT_BY_OFFERVALUE_SQL, ["band"]),
+    (loads.offer_response_curve, loads.OFFER_RESPONSE_CURVE_SQL, ["offer", "week"]),
     (training.feature_lines_parse, training.FEATURE_LINES_PARSE_SQL, None),
     (training.compact_feature_parts, training.COMPACT_FEATURE_PARTS_SQL, None),
     (training.prediction_metrics, training.PREDICTION_METRICS_SQL, None),
