@@ -9,6 +9,8 @@ query resumes where it stopped without losing or double-counting rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +54,14 @@ def run_until_caught_up(query_df: DataFrame, store_dir: str, keys: list[str], ch
         finally:
             batch.unpersist()
 
+    run_batches(query_df, upsert, checkpoint_dir, "update")
+
+
+def run_batches(rows: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str, output_mode: str) -> None:
+    """Call ``apply`` with every micro-batch available now and its number, and wait for the last."""
     query = (
-        query_df.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        rows.writeStream.outputMode(output_mode)
+        .foreachBatch(apply)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -6,11 +6,13 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from featgrid.plans import offer_matrix
 from featgrid.sources import tables
 from featgrid.streaming import incremental
+from featgrid.streaming.matrix import run_feature_matrix_stream
 from featgrid.streaming.store import read_store, upsert_by_key
 from featgrid.streaming.totals import run_shopper_totals, shopper_totals
 
@@ -100,3 +102,27 @@ def test_daily_merge_stopped_before_the_commit_counts_nothing_twice(spark, small
     diff = got.join(want.withColumnRenamed("value", "want"), ["id", "feature"], "full_outer")
     close = F.abs(F.col("value") - F.col("want")) <= 1e-9 * F.greatest(F.lit(1.0), F.abs("want"))
     assert diff.where(~F.coalesce(close, F.lit(False))).count() == 0
+
+
+def test_streamed_matrix_reduces_rows_before_the_features_and_survives_a_stop(spark, small_dir, scratch_dir, monkeypatch):
+    landing, store, checkpoint = (os.path.join(scratch_dir, name) for name in ("landing", "store", "checkpoint"))
+    tables.purchases(spark, small_dir).repartition(4).write.parquet(landing)
+    write = incremental.write_buckets
+
+    def stop_before_matrix(rows, path):
+        if path.endswith("matrix"):
+            raise InterruptedError
+        write(rows, path)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(incremental, "write_buckets", stop_before_matrix)
+        with pytest.raises(StreamingQueryException):
+            run_feature_matrix_stream(spark, small_dir, landing, store, checkpoint, max_files_per_trigger=2)
+    got = run_feature_matrix_stream(spark, small_dir, landing, store, checkpoint, max_files_per_trigger=2)
+    want = offer_matrix.to_long(offer_matrix.offer_matrix_wide(spark, small_dir), ["id"])
+    diff = got.join(want.withColumnRenamed("value", "want"), ["id", "feature"], "full_outer")
+    close = F.abs(F.col("value") - F.col("want")) <= 1e-9 * F.greatest(F.lit(1.0), F.abs("want"))
+    assert diff.where(~F.coalesce(close, F.lit(False))).count() == 0
+    # One stored partial per shopper and filter pattern.
+    partials = read_store(spark, os.path.join(store, "partials"))
+    assert partials.count() == partials.select("id", "__pat").distinct().count()
