@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featgrid.functions.scalars import cents_and_fine, split_cents, to_numeric
+from featgrid.functions.scalars import split_cents, to_numeric
 from featgrid.operators.spec import Feature, FeatureSpec, limit_from
 
 # Up to this many filters are packed as bits of one BIGINT pattern column, so
@@ -206,6 +206,7 @@ def extract(
     # Stage 1: one projection with the flags and typed measures.
     source = df
     measures: dict[str, Column] = {}
+    money: dict[str, Column] = {}
     for src in plan.sources.values():
         k, kinds = src.index, plan.kinds(src)
         raw = F.col(src.name)
@@ -215,9 +216,8 @@ def extract(
         if any(not fn.raw_input for fn in functions):
             measures[f"__v{k}"] = to_numeric(raw, src.dtype)
         if kinds & {"sum", "avg"} and src.is_text:
-            cents, fine = cents_and_fine(raw)
-            measures[f"__c{k}"] = cents
-            measures[f"__e{k}"] = fine
+            # From the number, so that each text is read once.
+            money[f"__c{k}"], money[f"__e{k}"] = split_cents(F.col(f"__v{k}"))
         if any(fn.raw_input and fn.name not in ("count", "exist") for fn in functions):
             measures[f"__w{k}"] = raw
     flag_exprs = plan.flag_columns()
@@ -227,6 +227,8 @@ def extract(
         *[expr.alias(name) for name, expr in flag_exprs.items()],
         *[expr.alias(name) for name, expr in measures.items()],
     )
+    if money:
+        base = base.withColumns(money)
 
     parts: list[DataFrame] = []
     decomposable = [f for f in plan.features if f.function.kind == "decomposable"]

@@ -61,3 +61,8 @@ def test_partial_aggregation_runs_before_the_shuffle(spark, small_dir):
 def test_distinct_and_named_aggregates_scan_purchases_once(spark, small_dir, job):
     text = plan_text(job(spark, small_dir))
     assert len([line for line in text.splitlines() if line.startswith("Location:") and "purchases.parquet" in line]) == 1
+
+
+def test_sums_read_each_amount_text_once(spark, small_dir):
+    plan = offer_matrix.full_grid_features(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "substring_index" not in plan and plan.count("RLIKE ^-?[0-9]+") <= 1
