@@ -40,6 +40,8 @@ TASK_CHARS = 8_000_000
 OWN, SHARED = 1 << 31, 1 << 30
 #: The columns of an outline, 64 bits each.
 OUTLINE = [f"bits_{part}" for part in range(8)]
+#: Keys that a text lists, so that a pair is taken from one of the segments in which it meets.
+FIRST_KEYS = 16
 #: Nodes that are sent to every task, at about 30 bytes each.
 SENT_NODES = 4_000_000
 
@@ -279,8 +281,9 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", widt
     stars = dealt_join(dealt_join(stars, outlines, "node"), outlines.select(F.col("node").alias("a"), F.struct("size", *OUTLINE).alias("other")), "a")
     stars = stars.where(may_be_similar()).select("a", F.col("node").alias("b"))
     first = similar(stars, sets)
-    second = similar(unconnected(shared, members, outlines, components(first)), sets)
-    discard(shared, members, sets)
+    pairs = unconnected(shared, members, outlines, components(first))
+    second = similar(pairs, sets)
+    discard(shared, members, sets, pairs)
     linked = components(first.union(second))
     discard(first, second)
 
@@ -316,7 +319,7 @@ def asked_segments(own: DataFrame) -> DataFrame:
 
 
 def unconnected(shared: DataFrame, members: DataFrame, outlines: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs that may be similar and are in different components (``known``: node, component).
+    """Pairs that may be similar and are in different components (``known``: node, component), stored.
 
     A segment that only texts of one component share counts as one shared with nobody.
     """
@@ -325,13 +328,27 @@ def unconnected(shared: DataFrame, members: DataFrame, outlines: DataFrame, know
         return dealt_join(rows, known, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
     several = labelled(shared).groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    asking = asked_segments(dealt_join(shared.where("own"), several, "key"))
+    asking = stored(asked_segments(dealt_join(shared.where("own"), several, "key")), "asked-segments")
+    members = stored(dealt_join(members, asking.select("key").distinct(), "key"), "asked-texts")
     texts = labelled(outlines)
-    other = texts.select("node", F.struct("node", "component", "size", *OUTLINE).alias("other"))
-    asking = dealt_join(asking, other, "node").select("key", "other")
+    other = dealt_join(texts, first_keys(asking), "node").select("node", F.struct("node", "component", "size", "first", *OUTLINE).alias("other"))
     apart = (F.col("component") != F.col("other.component")) & (F.col("size") <= F.col("other.size"))
-    pairs = dealt_join(dealt_join(members, texts, "node"), asking, "key").where(apart & may_be_similar())
-    return pairs.select(F.least("other.node", "node").alias("a"), F.greatest("other.node", "node").alias("b")).distinct()
+    other = dealt_join(asking, other, "node").select("key", "other")
+    pairs = dealt_join(dealt_join(members, dealt_join(texts, first_keys(members), "node"), "node"), other, "key").where(apart & may_be_similar() & met_first())
+    found = stored(pairs.select(F.least("other.node", "node").alias("a"), F.greatest("other.node", "node").alias("b")).distinct(), "unconnected")
+    discard(asking, members)
+    return found
+
+
+def first_keys(rows: DataFrame) -> DataFrame:
+    """The smallest keys of each node, in order. Keys are hashes, so texts that share many have some of these in common."""
+    return rows.groupBy("node").agg(F.slice(F.sort_array(F.collect_list("key")), 1, FIRST_KEYS).alias("first"))
+
+
+def met_first() -> Column:
+    """Whether a pair that meets in many segments is to be taken from this one: the first that both list, or any if they list none."""
+    both = F.array_intersect("first", "other.first")
+    return F.coalesce(F.col("key") == F.array_min(both), F.lit(True))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from featgrid.llm import jaccard_join
 
@@ -41,3 +42,15 @@ def test_texts_that_share_a_template(spark):
     docs = spark.createDataFrame([(number, " ".join(words)) for number, words in enumerate(texts)], "doc_id long, text string")
     found = {row["doc_id"]: row["component_id"] for row in jaccard_join.similar_texts(docs).collect()}
     assert found == dict(enumerate(smallest)) and 2 < len(set(smallest)) < 150
+
+
+def test_a_pair_that_meets_in_many_segments_is_taken_from_one(spark):
+    keys = spark.range(300).select((F.xxhash64("id")).alias("key"))
+    one, two = (keys.where(f"key % 5 <> {left_out}").withColumn("node", F.lit(left_out)) for left_out in (1, 2))
+    members, asking = (rows.join(jaccard_join.first_keys(rows), "node") for rows in (one, two))
+    met = members.join(asking.select("key", F.struct("node", "first").alias("other")), "key")
+    assert met.count() > 100
+    assert met.where(jaccard_join.met_first()).count() == 1
+    # Texts that list no key in common are taken from every segment, so none is lost.
+    apart = met.withColumn("first", F.array(F.lit(0).cast("long")))
+    assert apart.where(jaccard_join.met_first()).count() == met.count()
