@@ -37,7 +37,8 @@ BANDS = (1, 7, 128, 280, 616, 1355, 2981, 6558, 14428, 31742, 69832, 153630, 337
 FLUSH = 1_000_000
 #: Characters of text for each task that compares segments.
 TASK_CHARS = 8_000_000
-OWN, SHARED = 1 << 31, 1 << 30
+#: The bits of a key that are compared, and two below them that mark keys of the text's own band and keys known to be shared.
+KEY, OWN, SHARED = np.uint64((1 << 64) - (1 << 18)), np.uint64(1 << 17), np.uint64(1 << 16)
 #: The columns of an outline, 64 bits each.
 OUTLINE = [f"bits_{part}" for part in range(8)]
 #: Keys that a text lists, so that a pair is taken from one of the segments in which it meets.
@@ -90,7 +91,7 @@ def keys_of(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 def short(keys: np.ndarray) -> bytes:
-    """The upper 48 bits of keys. The few that coincide then only cost a comparison."""
+    """The upper 48 bits of keys, marks included. The few that coincide then only cost a comparison."""
     return keys.astype("<u8").view("uint8").reshape(-1, 8)[:, 2:].tobytes()
 
 
@@ -107,27 +108,27 @@ def segment_rows(texts: DataFrame, tasks: int, width: int) -> DataFrame:
         seen, keys, owner, nodes, needs, sizes, held = set(), [], [], [], [], [], 0
 
         def flush():
-            all_keys, all_owners = np.concatenate(keys), np.concatenate(owner)
-            order = np.argsort(all_keys, kind="stable")
-            all_keys, all_owners = all_keys[order], all_owners[order]
-            again = np.concatenate(([False], all_keys[1:] == all_keys[:-1]))
+            all_keys, all_owners = np.concatenate(keys), np.repeat(np.arange(len(owner)), owner)
+            order = np.argsort(all_keys)
+            repeats = np.flatnonzero(all_keys[order[1:]] & KEY == all_keys[order[:-1]] & KEY)
+            again = np.zeros(len(order), bool)
+            again[order[repeats + 1]] = True
             # A key met again here is known to be shared: one row stands for it among the others, the rest go anywhere.
-            all_owners = np.where(again | np.concatenate((again[1:], [False])), all_owners | SHARED, all_owners).astype("uint32")
-            part = (all_keys >> np.uint64(32)).astype("int64") % tasks
-            node, need = np.array(nodes, "int64"), np.array(needs, "int64")
-            first = np.flatnonzero(~again)
-            first = first[np.argsort(part[first], kind="stable")]
-            groups = [(part[some[0]], some) for some in np.split(first, np.flatnonzero(np.diff(part[first])) + 1) if len(some)]
+            all_keys[again] |= SHARED
+            all_keys[order[repeats]] |= SHARED
             anywhere = tasks + nodes[0] % tasks
-            for group, some in [*groups, (anywhere, np.flatnonzero(again))]:
+            part = np.where(again, anywhere, (all_keys >> np.uint64(32)).astype("int64") % tasks)
+            node, need = np.array(nodes, "int64"), np.array(needs, "int32")
+            order = np.argsort(part, kind="stable")
+            for some in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
                 if len(some):
-                    used, local = np.unique(all_owners[some] & (SHARED - 1), return_inverse=True)
-                    flags = all_owners[some] & np.uint32(OWN | SHARED)
-                    yield group, short(all_keys[some]), (local.astype("uint32") | flags).tobytes(), node[used].tobytes(), need[used].tobytes()
-            yield anywhere, b"", b"", node.tobytes(), np.array(sizes, "int64").tobytes()
+                    # The keys of a text follow each other, so their number tells whose they are.
+                    used, counts = np.unique(all_owners[some], return_counts=True)
+                    yield part[some[0]], short(all_keys[some]), counts.astype("uint32").tobytes(), node[used].tobytes(), need[used].tobytes()
+            yield anywhere, b"", b"", node.tobytes(), np.array(sizes, "int32").tobytes()
 
         def table():
-            return pd.DataFrame(flush(), columns=["group", "keys", "owners", "nodes", "needs"])
+            return pd.DataFrame(flush(), columns=["group", "keys", "counts", "nodes", "needs"])
 
         for batch in batches:
             fresh = ~batch["node"].duplicated() & ~batch["node"].isin(seen)
@@ -136,8 +137,8 @@ def segment_rows(texts: DataFrame, tasks: int, width: int) -> DataFrame:
             for node, words in zip(batch["node"], word_hashes(list(batch["text"])), strict=True):
                 shingles = shingle_set(words, width)
                 own, larger, needed = keys_of(shingles) if len(shingles) else (shingles, shingles, 1)
-                keys += [own, larger]
-                owner += [np.full(len(own), len(nodes) | OWN, "int64"), np.full(len(larger), len(nodes), "int64")]
+                keys += [own & KEY | OWN, larger & KEY]
+                owner.append(len(own) + len(larger))
                 nodes.append(node)
                 needs.append(needed)
                 sizes.append(len(shingles))
@@ -148,7 +149,7 @@ def segment_rows(texts: DataFrame, tasks: int, width: int) -> DataFrame:
         if nodes:
             yield table()
 
-    return texts.mapInPandas(emit, "group long, keys binary, owners binary, nodes binary, needs binary")
+    return texts.mapInPandas(emit, "group long, keys binary, counts binary, nodes binary, needs binary")
 
 
 def nullable_rows(columns: dict[str, np.ndarray]) -> pd.DataFrame:
@@ -160,26 +161,34 @@ def nullable_rows(columns: dict[str, np.ndarray]) -> pd.DataFrame:
 
 def shared_segments(blocks: pd.DataFrame) -> pd.DataFrame:
     """Of one group of blocks, the segments that two texts or more have, and the sizes of sets."""
-    keys, owners, nodes, needs, found, base = [], [], [], [], [], 0
+    keys, counts, nodes, needs, found = [], [], [], [], []
     for row in blocks.itertuples(index=False):
-        node, need = np.frombuffer(row.nodes, "int64"), np.frombuffer(row.needs, "int64")
+        node, need = np.frombuffer(row.nodes, "int64"), np.frombuffer(row.needs, "int32")
         if not row.keys:
             found.append(nullable_rows({"node": node, "size": need}))
             continue
         keys.append(long(row.keys))
-        owners.append(np.frombuffer(row.owners, "uint32").astype("int64"))
-        nodes.append(node[owners[-1] & (SHARED - 1)])
-        needs.append(need[owners[-1] & (SHARED - 1)])
+        counts.append(np.frombuffer(row.counts, "uint32"))
+        nodes.append(node)
+        needs.append(need)
     if keys:
-        key, owner, node, need = map(np.concatenate, (keys, owners, nodes, needs))
+        key, count, node, need = map(np.concatenate, (keys, counts, nodes, needs))
+        del keys
+        # Most keys occur once, and nothing else is looked up for them.
+        order = np.argsort(key)
+        key = key[order]
+        equal = key[1:] & KEY == key[:-1] & KEY
+        several = np.concatenate(([False], equal)) | np.concatenate((equal, [False])) | (key & SHARED > 0)
+        key, owner = key[several], np.searchsorted(np.cumsum(count), order[several], side="right")
+        node, need, marks, key = node[owner], need[owner], key, key & KEY
         order = np.lexsort((node, key))
-        key, owner, node, need = key[order], owner[order], node[order], need[order]
-        starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        key, marks, node, need = key[order], marks[order], node[order], need[order]
+        starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))[: len(key)])
         counts = np.diff(np.append(starts, len(key)))
-        several = np.repeat(node[starts] != node[starts + counts - 1], counts) | (owner & SHARED > 0)
+        several = np.repeat(node[starts] != node[starts + counts - 1], counts) | (marks & SHARED > 0)
         # A text read by several tasks is there several times.
-        several &= np.concatenate(([True], (key[1:] != key[:-1]) | (node[1:] != node[:-1]) | (owner[1:] & OWN != owner[:-1] & OWN)))
-        rows = {"node": node, "key": key.view("int64"), "own": owner & OWN > 0, "needed": need, "cost": np.repeat(counts, counts)}
+        several &= np.concatenate(([True], (key[1:] != key[:-1]) | (node[1:] != node[:-1]) | (marks[1:] & OWN != marks[:-1] & OWN)))[: len(key)]
+        rows = {"node": node, "key": key.view("int64"), "own": marks & OWN > 0, "needed": need, "cost": np.repeat(counts, counts)}
         found.append(nullable_rows({name: column[several] for name, column in rows.items()}))
     return pd.concat(found)
 
@@ -221,7 +230,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, stored.
+    """Of stored pairs (a, b), those whose sets are similar enough, stored.
 
     A quarter of the universe rules out most others: there alone they differ in more
     shingles than similar sets do in all of it. Full sets are moved for the rest only,
@@ -229,8 +238,11 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """
 
     def with_sets(pairs: DataFrame, column: str) -> DataFrame:
+        # Sets that are in no pair stay where they are, while the list of the others is short.
+        paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        moved = sets.join(F.broadcast(paired), "node", "left_semi") if paired.count() <= SENT_NODES else sets
         for side in ("b", "a"):
-            own = sets.select(F.col("node").alias(side), F.col(column).alias(f"of_{side}"), F.col("size").alias(f"size_{side}"))
+            own = moved.select(F.col("node").alias(side), F.col(column).alias(f"of_{side}"), F.col("size").alias(f"size_{side}"))
             pairs = dealt_join(pairs.select("a", "b", *[name for name in pairs.columns if "of_" in name or "size_" in name]), own, side)
         return pairs.withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
 
@@ -279,11 +291,11 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", widt
     leaders = members.groupBy("key").agg(F.min("node").alias("a"))
     stars = dealt_join(members, leaders, "key").where("a <> node").select("a", "node").distinct()
     stars = dealt_join(dealt_join(stars, outlines, "node"), outlines.select(F.col("node").alias("a"), F.struct("size", *OUTLINE).alias("other")), "a")
-    stars = stars.where(may_be_similar()).select("a", F.col("node").alias("b"))
+    stars = stored(stars.where(may_be_similar()).select("a", F.col("node").alias("b")), "stars")
     first = similar(stars, sets)
     pairs = unconnected(shared, members, outlines, components(first))
     second = similar(pairs, sets)
-    discard(shared, members, sets, pairs)
+    discard(shared, members, sets, stars, pairs)
     linked = components(first.union(second))
     discard(first, second)
 

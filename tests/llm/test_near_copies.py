@@ -54,3 +54,13 @@ def test_a_pair_that_meets_in_many_segments_is_taken_from_one(spark):
     # Texts that list no key in common are taken from every segment, so none is lost.
     apart = met.withColumn("first", F.array(F.lit(0).cast("long")))
     assert apart.where(jaccard_join.met_first()).count() == met.count()
+
+
+def test_segments_take_few_bytes(spark):
+    """A text is named once in a block, not for each of its segments: these rows are the largest that the join moves."""
+    some = random.Random(3)
+    texts = [(number, " ".join(f"w{some.randrange(10**9)}" for _ in range(400))) for number in range(40)]
+    rows = jaccard_join.segment_rows(spark.createDataFrame(texts, "node long, text string").coalesce(1), 2, 5).collect()
+    keys = sum(len(row["keys"]) for row in rows) // 6
+    assert keys > 40 * 100
+    assert sum(len(value) for row in rows for value in row if isinstance(value, (bytes, bytearray))) < 8 * keys
