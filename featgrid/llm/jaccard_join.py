@@ -185,8 +185,9 @@ def shared_segments(blocks: pd.DataFrame) -> pd.DataFrame:
         key, marks, node, need = key[order], marks[order], node[order], need[order]
         starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))[: len(key)])
         counts = np.diff(np.append(starts, len(key)))
-        several = np.repeat(node[starts] != node[starts + counts - 1], counts) | (marks & SHARED > 0)
-        # A text read by several tasks is there several times.
+        # A text read by several tasks is there several times, and only some of them may know that the key is shared.
+        known = np.logical_or.reduceat(marks & SHARED > 0, starts) if len(starts) else starts > 0
+        several = np.repeat((node[starts] != node[starts + counts - 1]) | known, counts)
         several &= np.concatenate(([True], (key[1:] != key[:-1]) | (node[1:] != node[:-1]) | (marks[1:] & OWN != marks[:-1] & OWN)))[: len(key)]
         rows = {"node": node, "key": key.view("int64"), "own": marks & OWN > 0, "needed": need, "cost": np.repeat(counts, counts)}
         found.append(nullable_rows({name: column[several] for name, column in rows.items()}))

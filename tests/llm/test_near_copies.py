@@ -64,3 +64,15 @@ def test_segments_take_few_bytes(spark):
     keys = sum(len(row["keys"]) for row in rows) // 6
     assert keys > 40 * 100
     assert sum(len(value) for row in rows for value in row if isinstance(value, (bytes, bytearray))) < 8 * keys
+
+
+def test_a_copy_in_another_task_hides_no_shared_segment(spark):
+    """Two similar texts are read by one task, and a copy of one of them by another, before or after."""
+    words = [f"w{number}" for number in range(100)]
+    one, two = (1, " ".join(words)), (2, " ".join([*words[:-1], "other"]))
+    for parts in ([[one], [one, two]], [[one, two], [one]], [[two], [one, two]], [[one, two], [two]]):
+        texts = spark.createDataFrame(spark.sparkContext.parallelize(parts, 2).flatMap(list), "node long, text string")
+        blocks = jaccard_join.segment_rows(texts, 2, 5).toPandas()
+        found = [jaccard_join.shared_segments(group) for _, group in blocks.groupby("group")]
+        keys = [{key for rows in found for key in rows["key"][(rows["node"] == node) & rows["key"].notna()]} for node in (1, 2)]
+        assert keys[0] == keys[1] and len(keys[0]) >= 95
